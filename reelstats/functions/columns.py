@@ -100,3 +100,18 @@ def nulls_lowest(c: str | Column) -> Column:
     """A sort key on which null sorts below every value, for struct orderings."""
     c = col_of(c)
     return F.struct(c.isNotNull().alias("present"), F.coalesce(c, F.lit(0.0)).alias("value"))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86_400)).cast("int"))
+
+
+def utc_year(ts: str | Column) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    return F.year(utc_date(ts))
+
+
+def utc_month_start(ts: str | Column) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

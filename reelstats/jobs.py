@@ -8,10 +8,24 @@ root (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelstats.functions.columns import utc_year
+from reelstats.operators import keyed_tables
+from reelstats.operators.joins import materialize
+from reelstats.plans import analytics, catalogue, exploration, quality
+from reelstats.session import fresh_dir
+from reelstats.sources import catalogue_csv
+from reelstats.sources.sinks import write_parquet
+from reelstats.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, Tables
 
-from reelstats.plans import analytics
-from reelstats.sources.tables import Tables
+log = logging.getLogger(__name__)
+
+RATINGS_BY_YEAR_SCHEMA = T.StructType([*RATINGS_SCHEMA.fields, T.StructField("rating_year", T.IntegerType())])
 
 
 def top_profit_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -62,3 +76,238 @@ def genre_top_reviewer(spark: SparkSession, base: str) -> DataFrame:
 def genre_top_reviewer_ties(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return analytics.genre_top_reviewer(t.ratings, t.movie_genres, t.movies, keep_ties=True)
+
+
+# --------------------------------------------------------------------------
+# Answers from delivered catalogue CSV lines
+# --------------------------------------------------------------------------
+
+
+def top_profit_by_year_from_csv(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_profit_by_year_from_lines(Tables(spark, base).movie_csv)
+
+
+def summary_length_by_period_from_csv(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.summary_length_by_period_from_lines(t.movie_csv, t.movie_genres)
+
+
+def genre_top_reviewer_from_csv(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.genre_top_reviewer_from_lines(t.ratings, t.movie_genres, t.movie_csv)
+
+
+# --------------------------------------------------------------------------
+# Delivered CSV: scans, conversion, quarantine, merge
+# --------------------------------------------------------------------------
+
+
+def scan_movie_csv_raw(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue_csv.raw_fields(Tables(spark, base).movie_csv)
+
+
+def scan_movie_csv_split(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue_csv.split_on_commas(Tables(spark, base).movie_csv)
+
+
+def scan_movie_csv_inferred(spark: SparkSession, base: str) -> DataFrame:
+    """Export the delivered lines as CSV files, then read them back with type inference."""
+    folder = catalogue_csv.write_delivery_files(Tables(spark, base).movie_csv, fresh_dir(spark, "deliveries"))
+    return catalogue_csv.read_csv_inferred(spark, folder)
+
+
+def convert_movie_csv(spark: SparkSession, base: str, target: str | None = None,
+                      overwrite: bool = False) -> DataFrame:
+    """Parse the delivered lines, quarantine invalid ones, write typed rows as Parquet; return them."""
+    lines = catalogue_csv.parse_lines(Tables(spark, base).movie_csv)
+    target = target or fresh_dir(spark, "movie-csv-typed")
+    stored = materialize(lines)
+    write_parquet(stored.where(F.col("reason").isNull()).select(*catalogue_csv.TYPED_COLUMNS), target,
+                  overwrite=overwrite)
+    write_parquet(stored.where(F.col("reason").isNotNull()).select(*catalogue_csv.QUARANTINE_COLUMNS),
+                  f"{target}_quarantine", overwrite=overwrite)
+    return spark.read.parquet(target)
+
+
+def movie_csv_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue_csv.quarantined_lines(Tables(spark, base).movie_csv)
+
+
+def upsert_movie_catalogue(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the deliveries into the keyed catalogue table at ``target`` and return the new version.
+
+    The table starts as the deduplicated catalogue.  Invalid lines go to
+    ``{target}_quarantine`` under the same version.  Running the job again with
+    the same deliveries writes an identical version.
+    """
+    t = Tables(spark, base)
+    target = target or fresh_dir(spark, "catalogue")
+    current = keyed_tables.latest_version(spark, target)
+    version = 1 if current is None else current + 1
+    keyed_tables.write_version(catalogue_csv.quarantined_lines(t.movie_csv), f"{target}_quarantine", version)
+    return keyed_tables.merge_into(
+        spark, target, catalogue.delivered_rows(t.movie_csv), catalogue.replace_movies,
+        initial=catalogue.catalogue_rows(t.movies), version=version,
+    )
+
+
+# --------------------------------------------------------------------------
+# Catalogue checks
+# --------------------------------------------------------------------------
+
+
+def dedupe_movies(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.dedupe_movies(Tables(spark, base).movies)
+
+
+def catalogue_issues(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.catalogue_issues(Tables(spark, base).movies)
+
+
+def movies_with_finances(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.movies_with_finances(Tables(spark, base).movies)
+
+
+def movie_profit_pct(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.movie_profit_pct(Tables(spark, base).movies)
+
+
+def summary_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.summary_word_counts(Tables(spark, base).movies)
+
+
+# --------------------------------------------------------------------------
+# Rating quality
+# --------------------------------------------------------------------------
+
+
+def quarantine_bad_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the unusable rating rows to a quarantine table, log counts per reason, return the table."""
+    target = target or fresh_dir(spark, "ratings-quarantine")
+    write_parquet(quality.quarantine_bad_ratings(Tables(spark, base).ratings), target)
+    stored = spark.read.parquet(target)
+    for row in quality.quarantine_counts(stored).collect():
+        log.info("quarantined %s rating rows: %s", row["row_count"], row["reason"])
+    return stored
+
+
+def clean_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write usable, de-duplicated rating rows to a table and return it."""
+    target = target or fresh_dir(spark, "ratings-clean")
+    write_parquet(quality.clean_ratings(Tables(spark, base).ratings), target)
+    return spark.read.parquet(target)
+
+
+def current_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Compute current ratings and merge them into a keyed table (a rerun leaves it unchanged)."""
+    target = target or fresh_dir(spark, "current-ratings")
+    return keyed_tables.merge_into(
+        spark, target, quality.current_ratings(Tables(spark, base).ratings), quality.merge_current_ratings
+    )
+
+
+def rating_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.rating_revisions(Tables(spark, base).ratings)
+
+
+def rating_lateness_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.rating_lateness_report(Tables(spark, base).ratings)
+
+
+def reference_integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.reference_integrity_report(t.ratings, t.movie_genres, t.movies)
+
+
+def write_ratings_by_year(spark: SparkSession, base: str, target: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
+    """Write ratings partitioned by UTC year of rating; return the table read back."""
+    target = target or fresh_dir(spark, "ratings-by-year")
+    ratings = Tables(spark, base).ratings
+    write_parquet(ratings.withColumn("rating_year", utc_year("rated_at")), target, overwrite=overwrite,
+                  partition_by=["rating_year"])
+    return spark.read.schema(RATINGS_BY_YEAR_SCHEMA).parquet(target).select(*RATING_COLUMNS, "rating_year")
+
+
+# --------------------------------------------------------------------------
+# Exploration and reports
+# --------------------------------------------------------------------------
+
+
+def distinct_genre_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.distinct_genre_pairs(Tables(spark, base).movie_genres)
+
+
+def movie_genre_lists(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.movie_genre_lists(Tables(spark, base).movie_genres)
+
+
+def genre_pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.genre_pair_cooccurrence(Tables(spark, base).movie_genres)
+
+
+def movies_in_both(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.movies_in_both(t.movie_genres, t.ratings)
+
+
+def ratings_of_catalogued_movies(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.ratings_of_catalogued_movies(t.ratings, t.movies)
+
+
+def movie_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.movie_rating_summary(Tables(spark, base).ratings)
+
+
+def user_rating_profile(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.user_rating_profile(Tables(spark, base).ratings)
+
+
+def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return exploration.rating_histogram(Tables(spark, base).ratings)
+
+
+def genre_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.genre_rating_histogram(t.ratings, t.movie_genres)
+
+
+def most_rated_movies(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.most_rated_movies(t.ratings, t.movies)
+
+
+def top_movies_per_genre(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.top_movies_per_genre(t.ratings, t.movie_genres, t.movies)
+
+
+def genre_yearly_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.genre_yearly_activity(t.ratings, t.movie_genres)
+
+
+def user_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.user_genre_affinity(t.ratings, t.movie_genres)
+
+
+def top_profit_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.top_profit_by_genre(t.movies, t.movie_genres)
+
+
+def genre_finances(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.genre_finances(t.movies, t.movie_genres)
+
+
+def release_year_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.release_year_rating_trend(t.ratings, t.movies)
+
+
+def genre_movie_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return exploration.genre_movie_counts(t.movie_genres, t.movies, t.ratings)

@@ -70,12 +70,12 @@ def join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str =
 
 def semi_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys_df``; duplicates in ``keys_df`` never multiply rows."""
-    return df.join(keys_df, _keys(on), "left_semi")
+    return df.join(keys_df, _keys(on), "left_semi").select(*df.columns)
 
 
 def anti_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys_df`` (a null key never occurs)."""
-    return df.join(keys_df, _keys(on), "left_anti")
+    return df.join(keys_df, _keys(on), "left_anti").select(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -465,3 +465,62 @@ SELECT b.genre, b.user_id, b.review_count,
 FROM best b JOIN worst w USING (genre, user_id)
 ORDER BY b.genre, b.user_id
 """
+
+
+# --------------------------------------------------------------------------
+# The same questions answered from delivered catalogue CSV lines
+# --------------------------------------------------------------------------
+
+
+def top_profit_by_year_from_lines(movie_csv: DataFrame, since: int = PERIOD_ORIGIN) -> DataFrame:
+    """Top profit percentage per release year, reading the catalogue from delivered CSV lines.
+
+    Every valid line is a movie row; identical lines count once (the earliest
+    line_no stands for them).  Ties go to the lowest movie_id, then the lowest
+    line_no.
+    """
+    from reelstats.sources.catalogue_csv import valid_movie_rows
+
+    rows = valid_movie_rows(movie_csv).where(
+        F.col("release_date").isNotNull() & known_amount("budget") & known_amount("revenue")
+        & (F.col("release_date") >= F.lit(f"{since:04d}-01-01").cast("date"))
+    )
+    distinct_rows = rows.groupBy("movie_id", "title", "release_date", "budget", "revenue").agg(
+        F.min("line_no").alias("line_no")
+    )
+    scored = distinct_rows.select(
+        release_year("release_date").alias("year"), "movie_id", "title", "line_no",
+        profit_pct("budget", "revenue").alias("profit_pct"),
+    )
+    best = top1_per_group(scored, ["year"], [F.col("profit_pct"), -F.col("movie_id"), -F.col("line_no")],
+                          ["movie_id", "title", "profit_pct"])
+    return best.select("year", "movie_id", "title", "profit_pct").orderBy("year")
+
+
+def summary_length_by_period_from_lines(movie_csv: DataFrame, movie_genres: DataFrame, genre: str = "Drama",
+                                        since: int = PERIOD_ORIGIN) -> DataFrame:
+    """Mean summary length per five-year period of one genre, catalogue from delivered CSV lines.
+
+    Identical lines count once; different lines for one movie_id are separate
+    rows.  Lines are identified by a SHA-256 digest so their text is not shuffled.
+    """
+    from reelstats.sources.catalogue_csv import parse_lines
+
+    lines = parse_lines(movie_csv).where(
+        F.col("reason").isNull() & (F.col("release_date") >= F.lit(f"{since:04d}-01-01").cast("date"))
+    )
+    words = lines.select(
+        F.sha2("line", 256).alias("line_digest"), "movie_id",
+        release_year("release_date").alias("year"), word_count("summary").alias("words"),
+    ).dropDuplicates(["line_digest"])
+    bridge = movie_genres.select("movie_id", "genre").where(F.col("genre") == genre)
+    joined = bridge.join(words, "movie_id").withColumn("period", period_label("year"))
+    return joined.groupBy("period").agg(F.avg("words").alias("avg_words")).orderBy("period")
+
+
+def genre_top_reviewer_from_lines(ratings: DataFrame, movie_genres: DataFrame, movie_csv: DataFrame,
+                                  keep_ties: bool = False) -> DataFrame:
+    """Top reviewer per genre, with titles and popularity from the latest delivered line per movie."""
+    from reelstats.sources.catalogue_csv import latest_delivered_movies
+
+    return genre_top_reviewer(ratings, movie_genres, latest_delivered_movies(movie_csv), keep_ties=keep_ties)
