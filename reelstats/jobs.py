@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from reelstats.functions.columns import utc_year
 from reelstats.operators import keyed_tables
 from reelstats.operators.joins import materialize
-from reelstats.plans import analytics, catalogue, exploration, quality
+from reelstats.plans import analytics, approximate, batch_runs, catalogue, exploration, join_samples, quality
 from reelstats.session import fresh_dir
 from reelstats.sources import catalogue_csv
 from reelstats.sources.sinks import write_parquet
@@ -311,3 +311,63 @@ def release_year_rating_trend(spark: SparkSession, base: str) -> DataFrame:
 def genre_movie_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return exploration.genre_movie_counts(t.movie_genres, t.movies, t.ratings)
+
+
+# --------------------------------------------------------------------------
+# Join strategies on a bridge sample
+# --------------------------------------------------------------------------
+
+
+def join_broadcast_sample(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return join_samples.bridge_sample_join(t.movie_genres, t.ratings, n=100, strategy="broadcast")
+
+
+def join_repartition_sample(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return join_samples.bridge_sample_join(t.movie_genres, t.ratings, n=10, strategy="repartition")
+
+
+def join_strategy_auto(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return join_samples.bridge_sample_join(t.movie_genres, t.ratings, n=100, strategy="auto")
+
+
+def join_strategy_no_broadcast(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return join_samples.bridge_sample_join(t.movie_genres, t.ratings, n=100, strategy="merge")
+
+
+# --------------------------------------------------------------------------
+# Approximate answers and sampling
+# --------------------------------------------------------------------------
+
+
+def approx_distinct_users(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_distinct_users(Tables(spark, base).ratings)
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return approximate.approx_distinct_raters_per_genre(t.ratings, t.movie_genres)
+
+
+def approx_movie_rating_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_movie_rating_quantiles(Tables(spark, base).ratings)
+
+
+def approx_heavy_movies(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_heavy_movies(Tables(spark, base).ratings)
+
+
+def sample_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.sample_ratings(Tables(spark, base).ratings)
+
+
+# --------------------------------------------------------------------------
+# Scheduled run of the five questions
+# --------------------------------------------------------------------------
+
+
+def run_all_analytics(spark: SparkSession, base: str, fmt: str = "parquet", out_root: str | None = None) -> DataFrame:
+    return batch_runs.run_all_analytics(spark, base, out_root or fresh_dir(spark, f"analytics-{fmt}"), fmt)

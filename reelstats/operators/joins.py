@@ -106,10 +106,10 @@ def physical_joins(df: DataFrame) -> list[str]:
 
     After an action on ``df`` this reflects adaptive execution's final plan.
     """
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="simple")
-    return _JOIN_NODE.findall(buf.getvalue())
+    text = plan_text(df, "simple")
+    if "== Final Plan ==" in text:
+        text = text.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+    return _JOIN_NODE.findall(text)
 
 
 def plan_text(df: DataFrame, mode: str = "formatted") -> str:

@@ -80,3 +80,13 @@ def assert_same_rows(actual, expected, ordered=False, rel=1e-9):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def pytest_configure(config):
+    import sys
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    for p in (here, root):
+        if p not in sys.path:
+            sys.path.insert(0, p)
