@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.session import ensure_checkpoint_dir
+from reelstats.session import fresh_dir
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "repartition")
 
@@ -79,14 +79,17 @@ def anti_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> Dat
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used for small intermediate results that are measured (to decide on a
-    broadcast) and then reused: the expensive plan that produced them runs once,
-    and a lost executor cannot force it to be recomputed.
+    Used for intermediate results that are measured (to decide on a
+    broadcast) and then reused: the expensive plan that produced them runs
+    exactly once (unlike an uncached ``checkpoint()``, which computes its input
+    twice), the lineage is cut, and a lost executor cannot force a recompute.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
