@@ -17,7 +17,16 @@ from pyspark.sql import types as T
 from reelstats.functions.columns import utc_year
 from reelstats.operators import keyed_tables
 from reelstats.operators.joins import materialize
-from reelstats.plans import analytics, approximate, batch_runs, catalogue, exploration, join_samples, quality
+from reelstats.plans import (
+    analytics,
+    approximate,
+    batch_runs,
+    catalogue,
+    exploration,
+    join_samples,
+    quality,
+    rating_models,
+)
 from reelstats.session import fresh_dir
 from reelstats.sources import catalogue_csv
 from reelstats.sources.sinks import write_parquet
@@ -371,3 +380,35 @@ def sample_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def run_all_analytics(spark: SparkSession, base: str, fmt: str = "parquet", out_root: str | None = None) -> DataFrame:
     return batch_runs.run_all_analytics(spark, base, out_root or fresh_dir(spark, f"analytics-{fmt}"), fmt)
+
+
+# --------------------------------------------------------------------------
+# Rating models
+# --------------------------------------------------------------------------
+
+
+def rating_baseline_biases(spark: SparkSession, base: str) -> DataFrame:
+    """Regularised user and movie biases around the global mean of current ratings."""
+    pairs = rating_models.current_pairs(Tables(spark, base).ratings)
+    return rating_models.fit_biases(pairs).as_rows()
+
+
+def _fit_and_save_rating_model(spark: SparkSession, base: str, model_dir: str | None):
+    pairs = materialize(rating_models.current_pairs(Tables(spark, base).ratings))
+    train, test = rating_models.split_by_time(pairs)
+    model_dir = model_dir or fresh_dir(spark, "rating-model")
+    rating_models.fit_rating_model(train).save(model_dir)
+    log.info("rating model saved to %s", model_dir)
+    return rating_models.load_rating_model(spark, model_dir), train, test
+
+
+def rating_predictions(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the rating model on pairs rated before 2018, save it, and score the later pairs."""
+    model, _, test = _fit_and_save_rating_model(spark, base, model_dir)
+    return rating_models.score_test_pairs(model, test)
+
+
+def rating_model_evaluation(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Test-pair count and RMSE of the rating model against each movie's training mean."""
+    model, train, test = _fit_and_save_rating_model(spark, base, model_dir)
+    return rating_models.evaluation_report(rating_models.score_test_pairs(model, test), train)
