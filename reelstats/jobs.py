@@ -26,6 +26,7 @@ from reelstats.plans import (
     join_samples,
     quality,
     rating_models,
+    taste_clusters,
 )
 from reelstats.session import fresh_dir
 from reelstats.sources import catalogue_csv
@@ -412,3 +413,17 @@ def rating_model_evaluation(spark: SparkSession, base: str, model_dir: str | Non
     """Test-pair count and RMSE of the rating model against each movie's training mean."""
     model, train, test = _fit_and_save_rating_model(spark, base, model_dir)
     return rating_models.evaluation_report(rating_models.score_test_pairs(model, test), train)
+
+
+def user_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten unrated catalogued movies per user, ranked by the bias model's predicted rating."""
+    t = Tables(spark, base)
+    pairs = materialize(rating_models.current_pairs(t.ratings))
+    biases = rating_models.fit_biases(pairs, tol=1e-5, already_stored=True)
+    return rating_models.recommend_unrated(biases, pairs, t.movies)
+
+
+def user_taste_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Users grouped by k-means over their genre rating profiles."""
+    t = Tables(spark, base)
+    return taste_clusters.user_taste_clusters(t.ratings, t.movie_genres)
