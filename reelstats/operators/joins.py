@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.session import fresh_dir
 
@@ -36,6 +37,8 @@ STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "repartition")
 
 # Largest number of rows a runtime-measured side may have to be broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest measured size (sum of value bytes) of a side that may be broadcast.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 _JOIN_NODE = re.compile(r"\b(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin|BroadcastNestedLoopJoin|CartesianProduct)\b")
 
@@ -92,14 +95,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize ``df``, count it, and mark it for broadcast only if it is small.
+def _value_bytes(field: T.StructField) -> F.Column:
+    """Bytes a value takes: the UTF-8 length for text, the JSON text length for nested values."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)) + F.lit(8)
+    return F.lit(8)
 
-    The broadcast decision rests on the measured row count, not on an estimate.
-    Beyond ``max_rows`` the caller's join falls back to a shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Materialize ``df``, measure it, and mark it for broadcast only if it is small.
+
+    The decision rests on the measured row count and value bytes of the
+    written table (one aggregate over it), not on an estimate.  Beyond either
+    limit the caller's join falls back to a shuffle join.
     """
     stored = materialize(df)
-    if stored.count() <= max_rows:
+    row_bytes = sum((_value_bytes(f) for f in stored.schema.fields), F.lit(0))
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("long"))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(stored)
     return stored
 

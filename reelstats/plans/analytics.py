@@ -325,16 +325,18 @@ _REVIEWER_COLUMNS = [
 def genre_review_counts(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """(genre, user_id, review_count): rows of ratings joined to every bridge row.
 
-    Ratings are first reduced to (user, movie) counts and the bridge to
-    (movie, genre) multiplicities; their product gives the joined-row count
-    without materialising the join of raw rows.
+    The bridge is reduced to (movie, genre) multiplicities, so each rating row
+    meets each of its movie's genres once and adds the multiplicity.  The
+    ratings scan is joined as it is read (no shuffle of raw rating rows when
+    the bridge is broadcast) and partially aggregated per (genre, user) in the
+    same task, so a hot movie or heavy user costs one record per task.
     """
-    pairs = rated_rows(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     bridge = bridge_pairs(movie_genres, with_multiplicity=True)
     return (
-        pairs.join(bridge, "movie_id")
+        rated_rows(ratings).select("user_id", "movie_id")
+        .join(bridge, "movie_id")
         .groupBy("genre", "user_id")
-        .agg(F.sum(F.col("n") * F.col("mult")).alias("review_count"))
+        .agg(F.sum("mult").alias("review_count"))
     )
 
 

@@ -149,18 +149,18 @@ def top_movies_per_genre(ratings: DataFrame, movie_genres: DataFrame, movies: Da
     ).orderBy("genre", "rank_no")
 
 
-def _user_movie_stats(ratings: DataFrame, *extra: str) -> DataFrame:
-    """Non-null ratings reduced to (user_id, movie_id, extra...) with row count and rating sum."""
-    return rated_rows(ratings).groupBy("user_id", "movie_id", *extra).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
-
-
 def genre_yearly_activity(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
-    """Per genre and calendar year of rating: rating rows, distinct raters and mean rating."""
-    per_user = _user_movie_stats(ratings.withColumn("year", utc_year("rated_at")), "year")
-    joined = per_user.join(bridge_pairs(movie_genres), "movie_id")
-    per_genre_user = joined.groupBy("genre", "year", "user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    """Per genre and calendar year of rating: rating rows, distinct raters and mean rating.
+
+    Rating rows meet their movie's distinct genres as they are scanned and are
+    partially aggregated per (genre, year, user) in the same task; that level
+    is also what the distinct-rater count needs, so raw rating rows are never
+    shuffled.
+    """
+    rows = rated_rows(ratings).select("user_id", "movie_id", "rating", utc_year("rated_at").alias("year"))
+    joined = rows.join(bridge_pairs(movie_genres), "movie_id")
+    per_genre_user = joined.groupBy("genre", "year", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     return per_genre_user.groupBy("genre", "year").agg(
         F.sum("n").alias("rating_count"),
         F.count(F.lit(1)).alias("user_count"),
@@ -169,14 +169,26 @@ def genre_yearly_activity(ratings: DataFrame, movie_genres: DataFrame) -> DataFr
 
 
 def user_genre_affinity(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
-    """Per user and genre: rating rows, mean rating, and share of the user's genre-bearing rows."""
-    per_pair = _user_movie_stats(ratings)
-    bridge = bridge_pairs(movie_genres)
-    joined = per_pair.join(bridge, "movie_id")
-    per_genre = joined.groupBy("user_id", "genre").agg(F.sum("n").alias("rating_count"), F.sum("s").alias("s"))
-    with_genre = semi_join(per_pair, bridge.select("movie_id"), "movie_id")
-    totals = with_genre.groupBy("user_id").agg(F.sum("n").alias("total"))
-    return per_genre.join(totals, "user_id").select(
+    """Per user and genre: rating rows, mean rating, and share of the user's genre-bearing rows.
+
+    One scan of the ratings: each rating row is joined to its movie's genre
+    list (bounded by the genre vocabulary) and expanded into one row per genre
+    plus one marker row for the user's total, so a single aggregation yields
+    both the per-genre figures and the denominators, joined by a window.
+    """
+    genre_lists = bridge_pairs(movie_genres).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    marker = F.array(F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("genre")))
+    per_genre_tags = F.transform("genres", lambda g: F.struct(F.lit(False).alias("is_total"), g.alias("genre")))
+    tagged = (
+        rated_rows(ratings).select("user_id", "movie_id", "rating")
+        .join(genre_lists, "movie_id")
+        .select("user_id", "rating", F.explode(F.concat(marker, per_genre_tags)).alias("t"))
+    )
+    sums = tagged.groupBy("user_id", F.col("t.is_total").alias("is_total"), F.col("t.genre").alias("genre")).agg(
+        F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("s"))
+    # At most (genres + 1) aggregated rows per user, so the window stays small for any user.
+    total = F.max(F.when(F.col("is_total"), F.col("rating_count"))).over(Window.partitionBy("user_id"))
+    return sums.withColumn("total", total).where(~F.col("is_total")).select(
         "user_id", "genre", "rating_count",
         (F.col("s") / F.col("rating_count")).alias("avg_rating"),
         (F.col("rating_count") / F.col("total")).alias("share"),

@@ -26,6 +26,8 @@ from reelstats.plans.quality import latest_usable_ratings
 CLUSTERS = 8
 PROFILE_SHRINK = 3.0
 SEED = 17
+# Widest profile supported: the genre names and the cluster centres pass through the driver.
+MAX_GENRES = 1000
 
 
 def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
@@ -35,11 +37,17 @@ def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
     Ratings are each user's current rating of each movie; a movie counts once in
     each of its distinct genres.
     """
-    pairs = latest_usable_ratings(ratings).select("user_id", "movie_id", "rating")
-    user_mean = pairs.groupBy("user_id").agg(F.avg("rating").alias("user_mean"),
-                                             F.count(F.lit(1)).alias("rating_count"))
+    # Written once: the profile needs the current pairs three times, and each
+    # recomputation would shuffle all rating rows again.
+    pairs = materialize(latest_usable_ratings(ratings).select("user_id", "movie_id", "rating"))
+    user_mean = materialize(pairs.groupBy("user_id").agg(F.avg("rating").alias("user_mean"),
+                                                         F.count(F.lit(1)).alias("rating_count")))
     genres = bridge_pairs(movie_genres)
-    names = sorted(r[0] for r in genres.select("genre").distinct().collect())
+    vocabulary = genres.select("genre").distinct()
+    width = vocabulary.count()
+    if width > MAX_GENRES:
+        raise ValueError(f"{width} distinct genres; profiles support at most {MAX_GENRES}")
+    names = sorted(r[0] for r in vocabulary.collect())
     index = movie_genres.sparkSession.createDataFrame(list(enumerate(names)), "genre_ix int, genre string")
     per_genre = (
         pairs.join(broadcast_if_small(genres), "movie_id")
@@ -55,7 +63,6 @@ def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
     )
     by_user = per_genre.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("genre_ix", "value")))
                                                .alias("m"))
-    width = len(names)
     profile = F.transform(F.sequence(F.lit(0), F.lit(max(width - 1, 0))),
                           lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
     profiles = user_mean.join(by_user, "user_id", "left").select(
