@@ -34,7 +34,7 @@ from reelstats.functions.columns import (
     release_year,
     word_count,
 )
-from reelstats.operators.joins import broadcast_if_small
+from reelstats.operators.joins import broadcast_if_small, materialize
 from reelstats.operators.ranking import top1_per_group, top_with_ties
 
 # --------------------------------------------------------------------------
@@ -397,15 +397,17 @@ def genre_top_reviewer(ratings: DataFrame, movie_genres: DataFrame, movies: Data
 def _genre_top_reviewer_ties(ratings: DataFrame, movie_genres: DataFrame, catalogue: DataFrame,
                              counts: DataFrame) -> DataFrame:
     winners = top_with_ties(counts, ["genre"], [F.col("review_count").desc()])
-    rows = _winner_rows(ratings, movie_genres, catalogue, winners).select(
+    # Written once: the best and worst branches both read the winners' rows,
+    # and recomputing them would scan and filter the ratings again per branch.
+    rows = materialize(_winner_rows(ratings, movie_genres, catalogue, winners).select(
         "genre", "user_id", "review_count", "movie_id", "title", "rating",
         nulls_lowest("popularity").alias("pop"),
-    )
+    ))
     keys = ["genre", "user_id", "review_count"]
-    marks = rows.groupBy(*keys).agg(
+    marks = broadcast_if_small(rows.groupBy(*keys).agg(
         F.max(F.struct(F.col("rating"), F.col("pop"))).alias("best_key"),
         F.max(F.struct(-F.col("rating"), F.col("pop"))).alias("worst_key"),
-    )
+    ))
     with_marks = rows.join(marks, keys)
     best = with_marks.where(F.struct(F.col("rating"), F.col("pop")) == F.col("best_key")).select(
         *keys, F.col("movie_id").alias("best_movie_id"), F.col("title").alias("best_title"),

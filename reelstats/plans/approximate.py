@@ -1,6 +1,6 @@
 """Approximate answers with bounded error, and sampling.
 
-* Distinct counts use HyperLogLog sketches.  For raters per genre, one sketch
+* Distinct counts use HyperLogLog sketches (Apache DataSketches).  For raters per genre, one sketch
   is built per movie (a partial aggregate, so the hot movie costs one sketch
   per task), the small per-movie sketches are joined to the bridge, and the
   sketches of a genre are unioned.  Ratings never meet the bridge row by row.
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from reelstats.operators.joins import materialize
 from reelstats.plans.analytics import bridge_pairs, rated_rows
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL registers for whole-table distinct counts (error ~0.8%).
+TABLE_SKETCH_LG_K = 14
 # log2 of the number of HLL registers for per-movie sketches (error ~1.6%).
 SKETCH_LG_K = 12
 # Rank accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
@@ -32,11 +32,15 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_COUNTERS = 10_000
 
 
-def approx_distinct_users(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users and distinct movies over all rating rows (one row)."""
+def approx_distinct_users(ratings: DataFrame, lg_k: int = TABLE_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users and distinct movies over all rating rows (one row).
+
+    Each task builds one HLL sketch per column; the sketches are merged in a
+    single final step, so the cost is one pass and a few kilobytes per task.
+    """
     return ratings.agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
-        F.approx_count_distinct("movie_id", rsd).cast("double").alias("movies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", lg_k)).cast("double").alias("movies"),
     )
 
 

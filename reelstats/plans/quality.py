@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import is_half_step_rating, is_usable_rating, seconds_between, utc_month_start
-from reelstats.operators.joins import anti_join
 from reelstats.sources.tables import RATING_COLUMNS
 
 LATE_AFTER_SECONDS = 86_400
@@ -133,33 +132,36 @@ def rating_lateness_report(ratings: DataFrame, late_after_seconds: int = LATE_AF
 def reference_integrity_report(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Counts of rows that refer to movies missing elsewhere, one row per check.
 
-    Ratings and bridge rows are first counted per movie_id, so each check
-    joins one row per movie instead of the raw tables; a hot movie costs
-    nothing extra.  Null ids never match, so they count as missing.
+    Each table is scanned once and reduced to one row per movie_id (partial
+    aggregation first, so a hot movie costs one record per task).  The three
+    per-movie tables are full-outer-joined on movie_id and every check is a
+    conditional sum over that one table.  Null ids never match, so they count
+    as missing.
     """
-    rating_ids = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    bridge_ids = movie_genres.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    movie_ids = movies.select("movie_id").distinct()
-
-    def total(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("check_name"), "row_count"
-        )
-
-    def distinct_count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
-
-    checks = [
-        total(anti_join(rating_ids, movie_ids, "movie_id"), "ratings_movie_not_catalogued"),
-        total(anti_join(rating_ids, bridge_ids.select("movie_id"), "movie_id"), "ratings_movie_without_genre"),
-        total(anti_join(bridge_ids, movie_ids, "movie_id"), "genre_rows_movie_not_catalogued"),
-        distinct_count(anti_join(movie_ids, bridge_ids.select("movie_id"), "movie_id"), "movies_without_genre"),
-        distinct_count(anti_join(movie_ids, rating_ids.select("movie_id"), "movie_id"), "movies_without_ratings"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    rating_ids = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_rows"))
+    bridge_ids = movie_genres.groupBy("movie_id").agg(F.count(F.lit(1)).alias("genre_rows"))
+    movie_ids = movies.groupBy("movie_id").agg(F.lit(True).alias("catalogued"))
+    ids = rating_ids.join(bridge_ids, "movie_id", "full_outer").join(movie_ids, "movie_id", "full_outer")
+    rated = F.col("rating_rows").isNotNull()
+    listed = F.col("genre_rows").isNotNull()
+    catalogued = F.col("catalogued").isNotNull()
+
+    def rows_where(values: str, cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(values))), F.lit(0)).cast("long")
+
+    def ids_where(cond: F.Column) -> F.Column:
+        return F.count(F.when(cond, F.lit(1))).cast("long")
+
+    counts = ids.agg(
+        rows_where("rating_rows", ~catalogued).alias("ratings_movie_not_catalogued"),
+        rows_where("rating_rows", ~listed).alias("ratings_movie_without_genre"),
+        rows_where("genre_rows", ~catalogued).alias("genre_rows_movie_not_catalogued"),
+        ids_where(catalogued & ~listed).alias("movies_without_genre"),
+        ids_where(catalogued & ~rated).alias("movies_without_ratings"),
+    )
+    names = counts.columns
+    stacked = ", ".join(f"'{n}', {n}" for n in names)
+    return counts.select(F.expr(f"stack({len(names)}, {stacked}) AS (check_name, row_count)"))
 
 
 _USABLE_SQL = """rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2
