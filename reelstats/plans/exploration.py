@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import known_amount, profit_pct, release_year, utc_year
 from reelstats.operators.joins import semi_join
 from reelstats.operators.ranking import top1_per_group, top_k_per_group
+from reelstats.operators.sets import intersect_keys
 from reelstats.plans.analytics import bridge_pairs, movie_means, rated_rows
 
 
@@ -57,9 +58,7 @@ def genre_pair_cooccurrence(movie_genres: DataFrame) -> DataFrame:
 
 def movies_in_both(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids present in both the bridge and the ratings, ascending."""
-    rated = ratings.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    listed = movie_genres.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    return listed.join(rated, "movie_id").orderBy("movie_id")
+    return intersect_keys(movie_genres, ratings, "movie_id").orderBy("movie_id")
 
 
 def ratings_of_catalogued_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
