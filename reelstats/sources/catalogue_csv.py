@@ -32,9 +32,13 @@ from reelstats.sources.tables import MOVIE_COLUMNS
 # One CSV field: either a complete quoted field followed by a comma or the end
 # of the record, or a run of non-comma characters.  A field starts at the
 # record start or right after a comma (a look-behind, so an empty field between
-# two commas is found too).
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"\z'
+# two commas is found too).  The quoted body is written as runs of non-quote
+# characters separated by doubled quotes, with possessive quantifiers: the
+# regex engine then loops once per doubled quote instead of recursing once per
+# character, so fields thousands of words long cannot overflow its stack.
+QUOTED_BODY = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = rf'(?:^|(?<=,))({QUOTED_BODY}(?=,|\z)|[^,]*)'
+QUOTED_FIELD = rf'^{QUOTED_BODY}\z'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

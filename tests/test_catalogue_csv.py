@@ -106,3 +106,13 @@ def test_latest_line_wins_in_merge(spark):
     assert merged[1]["source"] == "delivery" and merged[42]["source"] == "delivery"
     assert merged[2]["source"] == "catalogue"
     assert len(merged) == 9
+
+
+def test_very_long_quoted_field_parses(spark):
+    # Made up for the test: a summary of 60,000 words with commas, quotes and newlines.
+    words = " ".join(f'w{i}, ""q""\n' if i % 1000 == 0 else f"w{i}" for i in range(60_000))
+    line = f'9,"Long",\"{words}\",2001-01-01,90,10,20,1.0'
+    df = fx.movie_csv_df(spark, lines=[line])
+    row = catalogue_csv.valid_movie_rows(df).select("movie_id", "title", "summary").first()
+    assert row.movie_id == 9 and row.title == "Long"
+    assert row.summary == words.replace('""', '"')
