@@ -419,7 +419,7 @@ def user_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Ten unrated catalogued movies per user, ranked by the bias model's predicted rating."""
     t = Tables(spark, base)
     pairs = materialize(rating_models.current_pairs(t.ratings))
-    biases = rating_models.fit_biases(pairs, tol=1e-5, already_stored=True)
+    biases = rating_models.fit_biases(pairs, already_stored=True)
     return rating_models.recommend_unrated(biases, pairs, t.movies)
 
 

@@ -105,20 +105,27 @@ def _value_bytes(field: T.StructField) -> F.Column:
     return F.lit(8)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Materialize ``df``, measure it, and mark it for broadcast only if it is small.
+def stage_and_measure(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """Materialize ``df`` and report whether it is small enough to broadcast.
 
-    The decision rests on the measured row count and value bytes of the
-    written table (one aggregate over it), not on an estimate.  Beyond either
-    limit the caller's join falls back to a shuffle join.
+    The answer rests on the measured row count and value bytes of the written
+    table (one aggregate over it), not on an estimate.
     """
     stored = materialize(df)
     row_bytes = sum((_value_bytes(f) for f in stored.schema.fields), F.lit(0))
     rows, size = stored.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("long"))).first()
-    if rows <= max_rows and (size or 0) <= max_bytes:
-        return F.broadcast(stored)
-    return stored
+    return stored, rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Materialize ``df``, measure it, and mark it for broadcast only if it is small.
+
+    Beyond either limit the caller's join falls back to a shuffle join.
+    """
+    stored, small = stage_and_measure(df, max_rows, max_bytes)
+    return F.broadcast(stored) if small else stored
 
 
 def physical_joins(df: DataFrame) -> list[str]:
