@@ -56,3 +56,16 @@ def test_csv_tables_convert_to_typed_parquet(spark):
     assert len(got_ratings) == 1 and got_ratings[0][:3] == (7, 1, 4.5)
     with pytest.raises(Exception):
         convert_csv_tables(spark, src, dst)
+
+
+def test_number_rows_follows_order_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from reelstats.operators.numbering import number_rows
+
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"), F.lit("x").alias("tag"))
+    numbered = number_rows(df, "position", [F.col("v").desc()]).collect()
+    assert sorted(r.position for r in numbered) == list(range(1, 5001))
+    assert all(r.position == 5000 - r.v for r in numbered)
+    unordered = number_rows(df.repartition(5), "n").collect()
+    assert sorted(r.n for r in unordered) == list(range(1, 5001))
