@@ -427,3 +427,10 @@ def user_taste_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Users grouped by k-means over their genre rating profiles."""
     t = Tables(spark, base)
     return taste_clusters.user_taste_clusters(t.ratings, t.movie_genres)
+
+
+def rating_model_by_genre(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out error of the rating model and of the per-movie-mean baseline, per genre."""
+    model, train, test = _fit_and_save_rating_model(spark, base, model_dir)
+    scored = rating_models.score_test_pairs(model, test)
+    return rating_models.evaluation_by_genre(scored, train, Tables(spark, base).movie_genres)
