@@ -4,9 +4,12 @@
 combines partial results before the shuffle: a group holding a third of all
 rows costs one small record per task, not a third of the data in one task.
 
-``top_with_ties`` and ``top_k_per_group`` use ranking windows with a limit,
-which Spark plans as ``WindowGroupLimit``: each task trims its rows to the
-candidates that can still rank before anything is shuffled.
+``top_with_ties`` is an aggregate too: the best key of each group (partially
+aggregated before the shuffle), joined back to keep every row that reaches it.
+
+``top_k_per_group`` uses a ranking window with a limit, which Spark plans as
+``WindowGroupLimit``: each task trims its rows to the candidates that can
+still rank before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -30,9 +33,15 @@ def top1_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def top_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Every row tied for first place in its group under ``order`` (descending keys)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    """Every row tied for first place in its group under ``order``.
+
+    ``order`` lists sort keys where larger is better, as in ``top1_per_group``.
+    No group is ever gathered into one task: the best key per group is an
+    aggregate, and the join back keeps rows whose key equals it.
+    """
+    key = F.struct(*order)
+    best = df.groupBy(*keys).agg(F.max(key).alias("_best"))
+    return df.join(best, list(keys)).where(key == F.col("_best")).drop("_best")
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,

@@ -61,22 +61,22 @@ def bridge_pairs(movie_genres: DataFrame, with_multiplicity: bool = False) -> Da
     return movie_genres.select("movie_id", "genre").dropDuplicates()
 
 
-def financed_movies(movies: DataFrame, since: int | None = None, need_date: bool = True) -> DataFrame:
-    """Distinct movies with known, non-zero budget and revenue (and a release date if asked).
+def financed_movies(movies: DataFrame, since: int | None = None, need_date: bool = True,
+                    distinct: bool = True) -> DataFrame:
+    """Movies with known, non-zero budget and revenue (and a release date if asked).
 
     The release-date filter is written as a comparison with a date literal so it
-    reaches the Parquet scan as a pushed filter.
+    reaches the Parquet scan as a pushed filter.  With ``distinct`` exact
+    repeats are removed; callers whose answer repeats cannot change skip that
+    shuffle.
     """
     cond = known_amount("budget") & known_amount("revenue")
     if need_date:
         cond = cond & F.col("release_date").isNotNull()
     if since is not None:
         cond = cond & (F.col("release_date") >= F.lit(f"{since:04d}-01-01").cast("date"))
-    return (
-        movies.select("movie_id", "title", "release_date", "budget", "revenue")
-        .where(cond)
-        .dropDuplicates()
-    )
+    rows = movies.select("movie_id", "title", "release_date", "budget", "revenue").where(cond)
+    return rows.dropDuplicates() if distinct else rows
 
 
 # --------------------------------------------------------------------------
@@ -90,15 +90,22 @@ def top_profit_by_year(movies: DataFrame, since: int = PERIOD_ORIGIN, keep_ties:
     Skips movies without a release date and with a zero or missing budget or
     revenue; losses stay, so a year with only losses still has a winner.  Ties
     go to the lowest movie_id, or with ``keep_ties`` every tied movie is kept.
+
+    Exact repeats of a movie row cannot change which movie wins, so they are
+    not removed up front (that would shuffle the whole catalogue); with ties
+    kept, only the few winning rows are de-duplicated.  Tied winners are found
+    by joining each year's best value back, an aggregate rather than a sort of
+    every movie of a year.
     """
-    scored = financed_movies(movies, since=since).select(
+    scored = financed_movies(movies, since=since, distinct=False).select(
         release_year("release_date").alias("year"), "movie_id", "title",
         profit_pct("budget", "revenue").alias("profit_pct"),
     )
     cols = ["year", "movie_id", "title", "profit_pct"]
     if keep_ties:
-        best = top_with_ties(scored, ["year"], [F.col("profit_pct").desc()])
-        return best.select(*cols).orderBy("year", "movie_id")
+        best = scored.groupBy("year").agg(F.max("profit_pct").alias("best"))
+        tied = scored.join(best, "year").where(F.col("profit_pct") == F.col("best"))
+        return tied.select(*cols).dropDuplicates().orderBy("year", "movie_id")
     best = top1_per_group(scored, ["year"], [F.col("profit_pct"), -F.col("movie_id")],
                           ["movie_id", "title", "profit_pct"])
     return best.select(*cols).orderBy("year")
@@ -396,7 +403,7 @@ def genre_top_reviewer(ratings: DataFrame, movie_genres: DataFrame, movies: Data
 
 def _genre_top_reviewer_ties(ratings: DataFrame, movie_genres: DataFrame, catalogue: DataFrame,
                              counts: DataFrame) -> DataFrame:
-    winners = top_with_ties(counts, ["genre"], [F.col("review_count").desc()])
+    winners = top_with_ties(counts, ["genre"], [F.col("review_count")])
     # Written once: the best and worst branches both read the winners' rows,
     # and recomputing them would scan and filter the ratings again per branch.
     rows = materialize(_winner_rows(ratings, movie_genres, catalogue, winners).select(
