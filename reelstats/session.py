@@ -32,22 +32,29 @@ def local_session(app_name: str = "reelstats", cores: str = "*", shuffle_partiti
     )
 
 
+# Private work folders of applications started without spark.checkpoint.dir, by application id.
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a private
-    folder is created once per session and registered as checkpoint folder, so
-    that ``DataFrame.checkpoint()`` works too.
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset (a laptop
+    or a unit test; Spark does not allow setting it on a running session), a
+    private folder is created once per application and registered as the
+    checkpoint folder, so that ``DataFrame.checkpoint()`` works too.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    made = tempfile.mkdtemp(prefix="reelstats-")
-    spark.conf.set(_CHECKPOINT_KEY, made)
-    spark.sparkContext.setCheckpointDir(os.path.join(made, "rdd-checkpoints"))
-    return made
+    app = spark.sparkContext.applicationId
+    if app not in _PRIVATE_ROOTS:
+        made = tempfile.mkdtemp(prefix="reelstats-")
+        spark.sparkContext.setCheckpointDir(os.path.join(made, "rdd-checkpoints"))
+        _PRIVATE_ROOTS[app] = made
+    return _PRIVATE_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
