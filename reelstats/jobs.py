@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from reelstats.functions.columns import utc_year
 from reelstats.operators import keyed_tables
 from reelstats.operators.joins import materialize
+from reelstats.plans import similar_movies as similar_movies_plan
 from reelstats.plans import (
     analytics,
     approximate,
@@ -434,3 +435,8 @@ def rating_model_by_genre(spark: SparkSession, base: str, model_dir: str | None
     model, train, test = _fit_and_save_rating_model(spark, base, model_dir)
     scored = rating_models.score_test_pairs(model, test)
     return rating_models.evaluation_by_genre(scored, train, Tables(spark, base).movie_genres)
+
+
+def similar_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Each rated movie's ten nearest movies by how their raters rated them."""
+    return similar_movies_plan.similar_movies(Tables(spark, base).ratings)
