@@ -36,6 +36,38 @@ def local_session(app_name: str = "reelstats", cores: str = "*", shuffle_partiti
 _PRIVATE_ROOTS: dict[str, str] = {}
 
 
+# Target size of one scan split and one post-shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Shuffle partitions never fall below this, so small inputs still spread over a cluster.
+MIN_SHUFFLE_PARTITIONS = 200
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` of Parquet on a cluster.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's share of a sort, aggregate or join fits in executor memory with room
+    to spill; adaptive execution then merges small shuffle partitions and splits
+    skewed ones (a hot movie or a heavy user) at run time.  Stream state goes to
+    RocksDB on local disk rather than the executor heap.  Pass the result to
+    ``SparkSession.builder.config(map=...)``; settings already given to the
+    cluster are the caller's to keep.
+    """
+    partitions = max(MIN_SHUFFLE_PARTITIONS, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 

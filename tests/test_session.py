@@ -45,3 +45,19 @@ def test_unset_folder_is_private_and_stable():
     first = session.work_root(fake)
     assert session.work_root(fake) == first
     assert fake.sparkContext.checkpoint_dirs == [f"{first}/rdd-checkpoints"]
+
+
+def test_cluster_settings_scale_with_input():
+    small = session.cluster_settings(10 * 1024**3)
+    big = session.cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == str(session.MIN_SHUFFLE_PARTITIONS)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // session.PARTITION_BYTES)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(session.PARTITION_BYTES)
+
+
+def test_cluster_settings_build_a_session_config(spark):
+    from pyspark import SparkConf
+
+    conf = SparkConf(loadDefaults=False).setAll(list(session.cluster_settings(1024**4).items()))
+    assert conf.get("spark.sql.session.timeZone") == "UTC"
