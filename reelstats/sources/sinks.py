@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.sources.tables import SCHEMAS
+from reelstats.sources.tables import read_csv_table
 
 
 def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
@@ -32,12 +32,6 @@ def convert_csv_tables(spark: SparkSession, src: str, dst: str, overwrite: bool
     """
     written = {}
     for name in ("movies", "movie_genres", "ratings"):
-        schema = SCHEMAS[name]
-        text_schema = ", ".join(f"_c{i} STRING" for i in range(len(schema.fields)))
-        raw = spark.read.csv(f"{src}/{name}.csv", schema=text_schema, header=False, multiLine=True,
-                             escape='"', quote='"')
-        typed = raw.select(
-            *[raw[f"_c{i}"].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-        )
+        typed = read_csv_table(spark, f"{src}/{name}.csv", name)
         written[name] = write_parquet(typed, f"{dst}/{name}.parquet", overwrite=overwrite)
     return written

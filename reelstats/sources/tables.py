@@ -63,6 +63,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read headerless CSV of table ``name`` with its fixed schema.
+
+    Every field is read as text (no inference), then named and cast by
+    position; values that do not cast become null.  Quoted fields may span
+    lines and use doubled quotes.
+    """
+    schema = SCHEMAS[name]
+    text_schema = ", ".join(f"_c{i} STRING" for i in range(len(schema.fields)))
+    raw = spark.read.csv(path, schema=text_schema, header=False, multiLine=True, escape='"', quote='"')
+    return raw.select(*[raw[f"_c{i}"].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one of the four tables from ``base`` with its fixed schema."""
     if name not in SCHEMAS:

@@ -69,3 +69,40 @@ def test_number_rows_follows_order_across_partitions(spark):
     assert all(r.position == 5000 - r.v for r in numbered)
     unordered = number_rows(df.repartition(5), "n").collect()
     assert sorted(r.n for r in unordered) == list(range(1, 5001))
+
+
+def test_sql_over_views_gives_equal_answers_from_csv_and_parquet(spark):
+    from reelstats.functions.sql import register_sql_functions
+    from reelstats.sources.views import sql_over_views
+
+    movies = [
+        (1, "A", "one two", dt.date(2001, 1, 1), 90.0, 10, 30, 1.0),
+        (2, "B, b", 'say ""x""', dt.date(2006, 5, 5), 90.0, 10, 5, 2.0),
+        (3, "C", None, dt.date(2007, 1, 1), None, 0, 0, None),
+        (4, "D", "a b c d", dt.date(1999, 1, 1), 90.0, 1, 2, 3.0),
+    ]
+    genres = [(1, "Drama"), (2, "Drama"), (3, "Drama"), (3, "Drama"), (4, "Drama")]
+    ratings = [(7, 1, 4.5, dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc),
+                dt.datetime(2010, 1, 2, tzinfo=dt.timezone.utc))]
+    src = fresh_dir(spark, "views-src")
+    for name, rows, schema in (("movies", movies, MOVIES_SCHEMA), ("movie_genres", genres, MOVIE_GENRES_SCHEMA),
+                               ("ratings", ratings, RATINGS_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.csv(f"{src}/{name}.csv", escape='"', quote='"')
+    parquet_dir = fresh_dir(spark, "views-parquet")
+    for name, path in convert_csv_tables(spark, src, parquet_dir).items():
+        assert path.endswith(f"{name}.parquet")
+    register_sql_functions(spark)
+    query = """
+        SELECT period_label(year(m.release_date)) AS period, avg(word_count(m.summary)) AS avg_words,
+               count(*) AS n
+        FROM movies m JOIN movie_genres g ON g.movie_id = m.movie_id AND g.genre = 'Drama'
+        WHERE m.release_date >= DATE'2000-01-01'
+        GROUP BY 1 ORDER BY 1
+    """
+    from_csv = [tuple(r) for r in sql_over_views(spark, src, query, "csv").collect()]
+    from_parquet = [tuple(r) for r in sql_over_views(spark, parquet_dir, query, "parquet").collect()]
+    # Movie 3 is listed twice and has no summary: 2005-2009 averages (2 + 0 + 0) / 3 words.
+    assert from_csv == from_parquet
+    assert [(p, round(a, 9), n) for p, a, n in from_csv] == [("2000-2004", 2.0, 1), ("2005-2009", round(2 / 3, 9), 3)]
+    with pytest.raises(ValueError):
+        sql_over_views(spark, src, query, "json")
