@@ -65,8 +65,9 @@ def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
                                                .alias("m"))
     profile = F.transform(F.sequence(F.lit(0), F.lit(max(width - 1, 0))),
                           lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
-    profiles = user_mean.join(by_user, "user_id", "left").select(
-        "user_id", "rating_count", profile.alias("profile") if width else F.array().cast("array<double>").alias("profile"))
+    if not width:
+        profile = F.array().cast("array<double>")
+    profiles = user_mean.join(by_user, "user_id", "left").select("user_id", "rating_count", profile.alias("profile"))
     return profiles, names
 
 
