@@ -42,17 +42,30 @@ def movie_genre_lists(movie_genres: DataFrame) -> DataFrame:
 def genre_pair_cooccurrence(movie_genres: DataFrame) -> DataFrame:
     """How many movies list both genres of each unordered genre pair (genre_a < genre_b).
 
-    A self-join of the deduplicated bridge on movie_id; each movie yields the
-    pairs of its own genres only, a number bounded by the genre vocabulary.
+    Movies are first reduced to their sorted set of distinct genres (bounded by
+    the genre vocabulary), and movies with the same set are counted together.
+    Pairs are then generated once per distinct genre combination, weighted by
+    its number of movies, so the pair expansion grows with the number of
+    combinations, not with the number of movies.
     """
-    pairs = bridge_pairs(movie_genres)
-    a = pairs.select("movie_id", F.col("genre").alias("genre_a"))
-    b = pairs.select("movie_id", F.col("genre").alias("genre_b"))
+    per_movie = (
+        movie_genres.where(F.col("movie_id").isNotNull() & F.col("genre").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    )
+    combos = per_movie.groupBy("genres").agg(F.count(F.lit(1)).alias("movies"))
+    size = F.size("genres")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), size),
+        lambda i: F.transform(
+            F.slice("genres", i + 1, size),
+            lambda g: F.struct(F.element_at("genres", i).alias("genre_a"), g.alias("genre_b")),
+        ),
+    ))
     return (
-        a.join(b, "movie_id")
-        .where(F.col("genre_a") < F.col("genre_b"))
-        .groupBy("genre_a", "genre_b")
-        .agg(F.count(F.lit(1)).alias("movie_count"))
+        combos.select("movies", F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
+        .agg(F.sum("movies").cast("long").alias("movie_count"))
     )
 
 
