@@ -208,11 +208,15 @@ def user_genre_affinity(ratings: DataFrame, movie_genres: DataFrame) -> DataFram
 
 
 def top_profit_by_genre(movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
-    """Per genre, the catalogued movie with the highest profit percentage (ties to the lowest id)."""
+    """Per genre, the catalogued movie with the highest profit percentage (ties to the lowest id).
+
+    Exact repeats of a movie row cannot change which movie wins, so the
+    catalogue is not de-duplicated first (that would be a shuffle of every
+    movie); the best-per-genre aggregate combines partial results per task.
+    """
     financed = (
         movies.select("movie_id", "title", "budget", "revenue")
         .where(known_amount("budget") & known_amount("revenue"))
-        .dropDuplicates()
         .select("movie_id", "title", profit_pct("budget", "revenue").alias("profit_pct"))
     )
     joined = financed.join(bridge_pairs(movie_genres), "movie_id")
