@@ -123,5 +123,5 @@ def test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that repeat test items in a twentieth of their words or more."""
-    scanned = test_passages(docs.withColumn("_text", F.col("text")), items)
+    scanned = test_passages(docs, items)
     return scanned.where("not test_passages.contaminated").select(*docs.columns)

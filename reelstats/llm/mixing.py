@@ -50,8 +50,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     share ``total_share`` of all words by weight, but none gets more than
     ``most_repeats`` times its own size; what that leaves over goes to the
     others by weight, until none is above.  Equivalently, targets are
-    ``min(limit, weight * level)`` for one common level.  Sorted by the level
-    at which each source is full, the level follows from running totals.
+    ``min(limit, weight * level)`` for one common level.  With sources sorted
+    by the level at which they are full, take the first ``k`` as full and the
+    rest as open: this gives a level for each ``k``, and the right one is the
+    largest.
     """
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = Window.orderBy(F.col("source").asc_nulls_last())
@@ -69,9 +71,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     level = (wanted - before) / open_weight  # if all sources before this one are full and no other
     return (
         ranked.withColumn("level", level)
-        .withColumn("fits", F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
-        .withColumn("target", F.least(F.col("source_size") * float(most_repeats),
-                                      F.coalesce(F.col("weight") * F.col("fits"), F.lit(float("inf")))))
+        .withColumn("level", F.max("level").over(everything))
+        .withColumn("target", F.least(F.col("source_size") * float(most_repeats), F.col("weight") * F.col("level")))
         .select("source", "rank", "source_size", "target")
     )
 
