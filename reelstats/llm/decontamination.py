@@ -29,7 +29,7 @@ WINDOW = 13
 CONTAMINATED_PERCENT = 5
 MAX_ITEM_BYTES = 64 * 1024 * 1024
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _TO_WORDS = bytes(ALPHANUMERIC).replace(b"\0", b" ")
 _OTHER = "\0"
 
