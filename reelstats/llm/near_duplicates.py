@@ -19,14 +19,15 @@ can't be in any intersection, which bounds the size a partner may have; members
 of a bucket that no other member can match are dropped, without loss.  Each
 bucket next compares its members with its least edited one, which is linear in
 the bucket and joins nearly all true groups.  Only members still in different
-groups are then compared pair by pair, so no link between groups is lost.
+groups are then paired, again only where a bound on their common shingles allows
+a link, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
@@ -37,6 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COLLECTIONS = 14
 _HASHES_EACH = 2
+_SKETCH_WORDS = 8  # of 64 bits
 _EMPTY = np.zeros(0, np.uint64)
 
 
@@ -101,13 +103,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return materialize(both.where(F.col("o.common") * 100 >= F.col("o.total") * percent).select("a", "b"))
 
 
+def _sketch_of_shared(sets: pa.Array, own: pa.Array) -> pa.Array:
+    """Bits of the hash range that hold any of a document's shingles, those of its own left out."""
+    rows = np.zeros((len(sets), _SKETCH_WORDS), np.uint64)
+    for i, (every, mine) in enumerate(zip(sets, own)):
+        shared = np.setdiff1d(every.values.to_numpy(), mine.values.to_numpy() if mine.is_valid else [], assume_unique=True)
+        bits = mix(shared.astype(np.int64).view(np.uint64)) % np.uint64(64 * _SKETCH_WORDS)
+        np.bitwise_or.at(rows[i], (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    return pa.array(list(rows.view(np.int64)), pa.list_(pa.int64()))
+
+
+def _may_match(percent: int) -> Column:
+    """Whether members a and b can be similar enough.
+
+    Each bit that only one of them has stands for a shingle that the other lacks,
+    which lowers how many they can have in common.
+    """
+    def common(x: str, y: str) -> Column:
+        lacking = sum(
+            (F.bit_count(F.get(f"{x}.sketch", F.lit(i)).bitwiseAND(F.bitwise_not(F.get(f"{y}.sketch", F.lit(i)))))
+             for i in range(_SKETCH_WORDS)), F.lit(0),
+        )
+        return F.col(f"{x}.n") - F.col(f"{x}.own") - lacking
+
+    return F.least(common("a", "b"), common("b", "a")) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+
+
 def _matchable(shared: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Bucket members that may have a partner, as ``(bucket, doc, n, own, most)``.
+    """Bucket members that may have a partner, as ``(bucket, doc, n, own, most, sketch)``.
 
     ``n`` is the size of a document's shingle set, ``own`` the number of its
     shingles in no other candidate, and ``most`` the largest set that can still
     be similar enough: at most ``n - own`` shingles are common, and the
-    similarity is common / (n + partner's n - common).
+    similarity is common / (n + partner's n - common).  ``sketch`` tells which
+    parts of the hash range the other shingles fall in.
     """
     explode = F.arrow_udf(
         lambda t: pa.array([s.view(np.int64) for s in shingle_sets(t)], pa.list_(pa.int64())), "array<bigint>"
@@ -116,10 +145,12 @@ def _matchable(shared: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     own = (
         shingles.select("doc", F.explode("s").alias("shingle")).groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("doc")).where("docs = 1")
-        .groupBy("doc").agg(F.count(F.lit(1)).alias("own"))
+        .groupBy("doc").agg(F.collect_list("shingle").alias("own"))
     )
-    sizes = shingles.select("doc", F.size("s").alias("n")).join(own, "doc", "left").select(
-        "doc", "n", F.coalesce("own", F.lit(0)).alias("own")
+    sketch = F.arrow_udf(_sketch_of_shared, "array<bigint>")
+    sizes = shingles.join(own, "doc", "left").select(
+        "doc", F.size("s").alias("n"), F.when(F.col("own").isNull(), 0).otherwise(F.size("own")).alias("own"),
+        sketch("s", "own").alias("sketch"),
     )
     sizes = sizes.withColumn("most", F.floor((F.col("n") - F.col("own")) * (100 + percent) / percent) - F.col("n"))
     members = materialize(shared.join(broadcast_if_small(sizes), "doc"))
@@ -170,13 +201,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
 
     groups = connected_components(links, "a", "b")
     placed = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", "n", "most", F.coalesce("component", "doc").alias("component")
+        "bucket", "doc", "n", "own", "sketch", F.coalesce("component", "doc").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = materialize(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
     across = (
-        placed.toDF("bucket", "a", "n_a", "most_a", "x").join(placed.toDF("bucket", "b", "n_b", "most_b", "y"), "bucket")
-        .where("a < b and x != y and n_a <= most_b and n_b <= most_a").select("a", "b").distinct()
+        placed.alias("a").join(
+            placed.alias("b"), F.expr("a.bucket = b.bucket and a.doc < b.doc and a.component != b.component") & _may_match(percent)
+        )
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
         .join(near, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(across, texts, percent))
