@@ -85,9 +85,9 @@ def is_usable_rating(rating: str | Column = "rating", rated_at: str | Column = "
 
 
 def format_percent(value: str | Column, decimals: int = 6) -> Column:
-    """A percentage as text with a fixed number of decimals (half-up) and a percent sign."""
+    """A percentage as text with a fixed number of decimals (half-up) and a percent sign; null stays null."""
     v = F.round(col_of(value), decimals)
-    return F.format_string(f"%.{decimals}f%%", v)
+    return F.when(v.isNotNull(), F.format_string(f"%.{decimals}f%%", v))
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:

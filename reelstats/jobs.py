@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.columns import utc_year
+from reelstats.functions.sql import register_sql_functions
 from reelstats.operators import keyed_tables
 from reelstats.operators.joins import materialize
 from reelstats.plans import similar_movies as similar_movies_plan
@@ -33,6 +34,7 @@ from reelstats.session import fresh_dir
 from reelstats.sources import catalogue_csv
 from reelstats.sources.sinks import write_parquet
 from reelstats.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, Tables
+from reelstats.sources.views import sql_over_views
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +72,22 @@ def genre_rating_stats_raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_length_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Mean summary length per period; ``period_label`` and ``word_count`` stay callable from SQL."""
+    register_sql_functions(spark)
     t = Tables(spark, base)
     return analytics.summary_length_by_period(t.movies, t.movie_genres)
 
 
+def run_sql_question(spark: SparkSession, base: str, query: str = analytics.DRAMA_BY_PERIOD_QUESTION,
+                     fmt: str = "parquet") -> DataFrame:
+    """Run any SQL text over the views movies, movie_genres and ratings, read from Parquet or CSV copies.
+
+    ``period_label(year)`` and ``word_count(text)`` can be called in it.
+    """
+    register_sql_functions(spark)
+    return sql_over_views(spark, base, query, fmt, multi_line=True)
+
+
 def summary_length_by_genre_period(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return analytics.summary_length_by_genre_period(t.movies, t.movie_genres)
@@ -212,9 +226,10 @@ def clean_ratings(spark: SparkSession, base: str, target: str | None = None) ->
 def current_ratings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Compute current ratings and merge them into a keyed table (a rerun leaves it unchanged)."""
     target = target or fresh_dir(spark, "current-ratings")
-    return keyed_tables.merge_into(
-        spark, target, quality.current_ratings(Tables(spark, base).ratings), quality.merge_current_ratings
+    merged = keyed_tables.merge_into(
+        spark, target, quality.rating_versions(Tables(spark, base).ratings), quality.merge_current_ratings
     )
+    return merged.withColumn("version_count", F.size("versions").cast("long")).select(*quality.CURRENT_COLUMNS)
 
 
 def rating_revisions(spark: SparkSession, base: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Merge updates into a keyed Parquet table by writing a new version.
 
-Plain Parquet has no MERGE statement, so a keyed table is kept as a folder
-partitioned by an integer ``version`` column.  A merge reads the latest
-version, combines it with the updates in one DataFrame plan (typically a union
-followed by a per-key aggregate, so both sides shuffle once on the key), and
-appends the result as the next version.  Nothing is ever deleted: older
-versions stay readable as history and may be removed by the table's owner.
-
-Writing a given version is idempotent: if the version is already present the
-write is skipped, so a streaming batch replayed after a failure (same batch
-id, same version) does not write its rows twice.
+Plain Parquet has no MERGE statement, so a keyed table is kept as numbered
+versions (see ``parts``).  A merge reads the newest finished version, combines it
+with the updates in one DataFrame plan (typically a union followed by a per-key
+aggregate, so both sides shuffle once on the key), and writes the result as the
+next version.  Older versions stay readable as history and may be removed by the
+table's owner.
+
+Writing a given version is idempotent: a finished version is not written again,
+and one that broke off is, from the same starting point.  So a streaming batch
+replayed after a failure (same batch id, same version) stores its rows once.
 """
 
 from __future__ import annotations
@@ -17,43 +17,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-VERSION = "version"
+from reelstats.operators.parts import finished_parts, write_part
 
+VERSION = "version"
 
-def _exists(spark: SparkSession, table_dir: str) -> bool:
-    try:
-        spark.read.parquet(table_dir).schema
-    except Exception:
-        return False
-    return True
 
-
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The highest version stored in ``table_dir``, or None if the table does not exist yet."""
-    if not _exists(spark, table_dir):
-        return None
-    row = spark.read.parquet(table_dir).agg(F.max(VERSION).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """The newest finished version in ``table_dir`` (older than ``below``), or None if there is none."""
+    return max((v for v in finished_parts(spark, table_dir, VERSION) if below is None or v < below), default=None)
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame | None:
-    """One version of the table (the latest by default), without the version column."""
-    if version is None:
-        version = latest_version(spark, table_dir)
-        if version is None:
-            return None
-    return spark.read.parquet(table_dir).where(F.col(VERSION) == version).drop(VERSION)
+    """One finished version of the table, the newest by default; None if there is none."""
+    found = finished_parts(spark, table_dir, VERSION)
+    if not found:
+        return None
+    return spark.read.parquet(found[max(found) if version is None else version])
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    """Append ``df`` as ``version`` unless that version is already stored."""
-    spark = df.sparkSession
-    if _exists(spark, table_dir):
-        if spark.read.parquet(table_dir).where(F.col(VERSION) == version).limit(1).count() > 0:
-            return
-    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(table_dir)
+    """Write ``df`` as ``version`` unless that version is finished already."""
+    write_part(df, table_dir, VERSION, version)
 
 
 def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame,
@@ -66,7 +51,7 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame,
     are the table).  ``version`` pins the version to write (a streaming batch
     passes its batch id); by default it is the next one.
     """
-    current_version = latest_version(spark, table_dir)
+    current_version = latest_version(spark, table_dir, below=version)
     current = read_version(spark, table_dir, current_version) if current_version is not None else initial
     merged = updates if current is None else combine(current, updates)
     target = version if version is not None else (0 if current_version is None else current_version + 1)

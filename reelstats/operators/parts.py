@@ -1,0 +1,45 @@
+"""Tables made of numbered parts, each written once and as a whole.
+
+A part (a version of a keyed table, a batch of a stream) is a folder
+``<name>=<number>`` below the table's.  Every attempt at writing it goes to a
+folder of its own inside, and Spark marks an attempt that it has finished.  Only
+finished attempts are read, one for each part, so a write that broke off leaves
+nothing behind in the table: writing the part again stores all of its rows.
+Nothing is deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FINISHED = "_SUCCESS"
+
+
+def finished_parts(spark: SparkSession, table_dir: str, name: str) -> dict[int, str]:
+    """Folder of each finished part by number; empty if the table doesn't exist.
+
+    Only a missing folder counts as no table.  Any other failure to read the
+    storage is raised.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(table_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for part in files.listStatus(root):
+        kind, _, number = part.getPath().getName().partition("=")
+        if kind == name and part.isDirectory():
+            attempts = sorted(a.getPath().toString() for a in files.listStatus(part.getPath()))
+            finished = [a for a in attempts if files.exists(hadoop.Path(a, _FINISHED))]
+            if finished:
+                found[int(number)] = finished[0]
+    return found
+
+
+def write_part(df: DataFrame, table_dir: str, name: str, number: int) -> None:
+    """Write ``df`` as part ``number`` unless that part is finished already."""
+    if number not in finished_parts(df.sparkSession, table_dir, name):
+        df.write.parquet(f"{table_dir}/{name}={number}/attempt={uuid.uuid4().hex}")

@@ -36,4 +36,6 @@ def intersect_keys(left: DataFrame, right: DataFrame, keys: str | Sequence[str])
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    return left.select(*cols).where(present).intersect(right.select(*cols).where(present))
+    # Each side is made distinct before the join: tasks combine their own rows first, so a key
+    # with very many rows is shuffled once per task.
+    return left.select(*cols).where(present).distinct().join(right.select(*cols).where(present).distinct(), cols)

@@ -294,6 +294,19 @@ def summary_length_by_period_sql(movies: DataFrame, movie_genres: DataFrame, gen
     )
 
 
+# How Drama compares with other movies in each release period, as SQL over the views.
+DRAMA_BY_PERIOD_QUESTION = """
+SELECT period_label(m.year) AS period, count(*) AS movie_count, count(g.movie_id) AS drama_count,
+       avg(CASE WHEN g.movie_id IS NOT NULL THEN m.words END) AS drama_words,
+       avg(CASE WHEN g.movie_id IS NULL THEN m.words END) AS other_words
+FROM (SELECT movie_id, year(release_date) AS year, word_count(summary) AS words
+      FROM (SELECT DISTINCT * FROM movies)) m
+LEFT JOIN (SELECT DISTINCT movie_id, genre FROM movie_genres) g ON g.movie_id = m.movie_id AND g.genre = 'Drama'
+WHERE m.year >= 2000
+GROUP BY 1
+ORDER BY period
+"""
+
 _WORDS_SQL = f"len(regexp_extract_all(coalesce(summary, ''), '{WORD_PATTERN}'))"
 
 _PERIOD_SQL = (

@@ -48,6 +48,23 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).select(*RATING_COLUMNS).dropDuplicates()
 
 
+CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "version_count"]
+
+
+def rating_versions(ratings: DataFrame) -> DataFrame:
+    """Current rating of each pair, with what a later merge needs: when it arrived, and all versions.
+
+    The latest rated_at wins, then the latest ingested_at, then the highest
+    rating.  ``versions`` holds the distinct (rated_at, rating) of the pair.
+    """
+    version = F.struct(F.col("rated_at"), F.col("ingested_at"), F.col("rating"))
+    return (
+        usable_ratings(ratings).groupBy("user_id", "movie_id")
+        .agg(F.max(version).alias("v"), F.collect_set(F.struct("rated_at", "rating")).alias("versions"))
+        .select("user_id", "movie_id", "v.rating", "v.rated_at", "v.ingested_at", "versions")
+    )
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each movie, from usable rows.
 
@@ -75,19 +92,17 @@ def latest_usable_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def merge_current_ratings(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge newly computed current ratings into a stored table keyed by (user_id, movie_id).
+    """Merge two tables of ``rating_versions``, by the same rule as within one.
 
-    For a key on both sides the newer version wins ((rated_at, rating) order),
-    and version_count takes the larger value, so merging the same input twice
-    leaves the table unchanged.
+    The result doesn't depend on how rating rows were divided between the two,
+    and merging the same input twice leaves the table unchanged.
     """
-    cols = ["user_id", "movie_id", "rating", "rated_at", "version_count"]
-    both = existing.select(*cols).unionByName(updates.select(*cols))
-    version = F.struct(F.col("rated_at"), F.col("rating"))
-    return both.groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("rating", "rated_at"), version).alias("v"),
-        F.max("version_count").alias("version_count"),
-    ).select("user_id", "movie_id", "v.rating", "v.rated_at", "version_count")
+    version = F.struct("rated_at", "ingested_at", "rating")
+    return (
+        existing.unionByName(updates).groupBy("user_id", "movie_id")
+        .agg(F.max(version).alias("v"), F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
+        .select("user_id", "movie_id", "v.rating", "v.rated_at", "v.ingested_at", "versions")
+    )
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:

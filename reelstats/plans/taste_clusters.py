@@ -26,8 +26,6 @@ from reelstats.plans.quality import latest_usable_ratings
 CLUSTERS = 8
 PROFILE_SHRINK = 3.0
 SEED = 17
-# Widest profile supported: the genre names and the cluster centres pass through the driver.
-MAX_GENRES = 1000
 
 
 def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
@@ -44,10 +42,8 @@ def genre_profiles(ratings: DataFrame, movie_genres: DataFrame,
                                                          F.count(F.lit(1)).alias("rating_count")))
     genres = bridge_pairs(movie_genres)
     vocabulary = genres.select("genre").distinct()
-    width = vocabulary.count()
-    if width > MAX_GENRES:
-        raise ValueError(f"{width} distinct genres; profiles support at most {MAX_GENRES}")
     names = sorted(r[0] for r in vocabulary.collect())
+    width = len(names)
     index = movie_genres.sparkSession.createDataFrame(list(enumerate(names)), "genre_ix int, genre string")
     per_genre = (
         pairs.join(broadcast_if_small(genres), "movie_id")

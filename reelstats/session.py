@@ -81,6 +81,8 @@ def work_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     app = spark.sparkContext.applicationId
     if app not in _PRIVATE_ROOTS:
         made = tempfile.mkdtemp(prefix="reelstats-")

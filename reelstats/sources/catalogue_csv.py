@@ -39,9 +39,9 @@ from reelstats.sources.tables import MOVIE_COLUMNS
 QUOTED_BODY = r'"[^"]*+(?:""[^"]*+)*+"'
 FIELD_PATTERN = rf'(?:^|(?<=,))({QUOTED_BODY}(?=,|\z)|[^,]*)'
 QUOTED_FIELD = rf'^{QUOTED_BODY}\z'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 CSV_FIELD_COUNT = 8
@@ -182,7 +182,7 @@ def write_delivery_files(movie_csv: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headerless catalogue CSV files letting the reader infer column types.
 
     Quoted fields may span lines (``multiLine``), and doubled quotes are read
@@ -190,10 +190,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     date with a zone offset into a timestamp in another year, so the analytics
     always use ``parse_lines``.
     """
-    return spark.read.csv(path, header=False, inferSchema=True, multiLine=True, escape='"', quote='"')
+    return spark.read.csv(path, header=False, inferSchema=True, multiLine=multi_line, escape='"', quote='"')
 
 
-def read_csv_as_text(spark: SparkSession, path: str, width: int = CSV_FIELD_COUNT) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str, width: int = CSV_FIELD_COUNT,
+                     multi_line: bool = False) -> DataFrame:
     """Read headerless CSV files with every one of ``width`` positional columns a string."""
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    return spark.read.csv(path, schema=schema, header=False, multiLine=True, escape='"', quote='"')
+    return spark.read.csv(path, schema=schema, header=False, multiLine=multi_line, escape='"', quote='"')

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.sources.tables import read_csv_table
 
@@ -13,9 +15,12 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
                   partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` as Parquet; fails if ``path`` exists unless ``overwrite`` is asked.
 
-    The write runs on the executors with no shuffle; with ``partition_by`` each
-    task writes one folder per partition value it holds.
+    With ``partition_by`` the rows are first brought together by partition value,
+    large values split over several tasks, so a value gets a few large files
+    rather than one from every task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -23,15 +28,36 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
     return path
 
 
-def convert_csv_tables(spark: SparkSession, src: str, dst: str, overwrite: bool = False) -> dict[str, str]:
+def convert_csv_tables(spark: SparkSession, src: str, dst: str, overwrite: bool = False,
+                       multi_line: bool = False) -> dict[str, str]:
     """Convert headerless CSV copies of the catalogue tables under ``src`` to typed Parquet under ``dst``.
 
     Each ``{src}/{name}.csv`` is read with every field a string (no inference),
     then named and cast by position to the table's fixed schema; values that do
-    not cast become null.  Quoted fields may span lines.
+    not cast become null.  With ``multi_line``, quoted fields may span lines.
     """
     written = {}
     for name in ("movies", "movie_genres", "ratings"):
-        typed = read_csv_table(spark, f"{src}/{name}.csv", name)
+        typed = read_csv_table(spark, f"{src}/{name}.csv", name, multi_line)
         written[name] = write_parquet(typed, f"{dst}/{name}.parquet", overwrite=overwrite)
     return written
+
+
+def written_columns_report(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the written tables, by table and position."""
+    reports = []
+    for name, path in written.items():
+        table = spark.read.parquet(path)
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.struct(F.count(c).alias("known"), F.count_distinct(c).alias("distinct")).alias(f"_{i}")
+            for i, c in enumerate(table.columns)
+        ])
+        columns = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
+                     (F.col("row_count") - F.col(f"_{i}.known")).alias("null_count"),
+                     F.col(f"_{i}.distinct").alias("distinct_count"))
+            for i, c in enumerate(table.columns)
+        ])
+        reports.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.explode(columns).alias("c")).select(
+            "table_name", "c.column_name", "c.position", "row_count", "c.null_count", "c.distinct_count"))
+    return reduce(DataFrame.unionByName, reports)

@@ -8,6 +8,7 @@ different answers, and Parquet scans read only the columns a plan uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MOVIES_SCHEMA = T.StructType(
@@ -63,17 +64,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read headerless CSV of table ``name`` with its fixed schema.
 
     Every field is read as text (no inference), then named and cast by
-    position; values that do not cast become null.  Quoted fields may span
-    lines and use doubled quotes.
+    position; empty text and values that do not cast become null.  Quoted fields may use
+    doubled quotes.  With ``multi_line`` they may also span lines; Spark then
+    reads each file in one task, so ask for it only where fields do.
     """
     schema = SCHEMAS[name]
     text_schema = ", ".join(f"_c{i} STRING" for i in range(len(schema.fields)))
-    raw = spark.read.csv(path, schema=text_schema, header=False, multiLine=True, escape='"', quote='"')
-    return raw.select(*[raw[f"_c{i}"].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+    raw = spark.read.csv(path, schema=text_schema, header=False, multiLine=multi_line, escape='"', quote='"')
+    return raw.select(*[F.nullif(raw[f"_c{i}"], F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

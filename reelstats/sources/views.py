@@ -21,24 +21,26 @@ FORMATS = ("parquet", "csv")
 VIEW_TABLES = ("movies", "movie_genres", "ratings")
 
 
-def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
     """One table under ``base`` in format ``fmt`` ('parquet' or 'csv'), with its fixed schema."""
     if fmt == "parquet":
         return read_table(spark, base, name)
     if fmt == "csv":
-        return read_csv_table(spark, f"{base.rstrip('/')}/{name}.csv", name)
+        return read_csv_table(spark, f"{base.rstrip('/')}/{name}.csv", name, multi_line)
     raise ValueError(f"unknown input format {fmt!r}; expected one of {FORMATS}")
 
 
 def register_views(spark: SparkSession, base: str, fmt: str = "parquet",
-                   tables: Sequence[str] = VIEW_TABLES) -> list[str]:
+                   tables: Sequence[str] = VIEW_TABLES, multi_line: bool = False) -> list[str]:
     """Register each table as a temporary view named after it; returns the view names."""
     for name in tables:
-        load_table(spark, base, name, fmt).createOrReplaceTempView(name)
+        load_table(spark, base, name, fmt, multi_line).createOrReplaceTempView(name)
     return list(tables)
 
 
-def sql_over_views(spark: SparkSession, base: str, query: str, fmt: str = "parquet") -> DataFrame:
+def sql_over_views(spark: SparkSession, base: str, query: str, fmt: str = "parquet",
+                   multi_line: bool = False) -> DataFrame:
     """Register the views from ``base`` in ``fmt`` and run ``query`` over them."""
-    register_views(spark, base, fmt)
+    register_views(spark, base, fmt, multi_line=multi_line)
     return spark.sql(query)

@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("movies", "movie_genres", "ratings", "movie_csv")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,49 +27,6 @@ def spark():
     session.stop()
 
 
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
-
-
-def assert_same_rows(actual, expected, ordered=False, rel=1e-9):
-    """Compare row lists; floats are compared with a relative tolerance."""
-    key = lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 4)) for x in r)
-    a = actual if ordered else sorted(actual, key=key)
-    e = expected if ordered else sorted(expected, key=key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}\nactual={a[:5]}\nexpected={e[:5]}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), (ra, re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
 def pytest_configure(config):
     import sys
 

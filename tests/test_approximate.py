@@ -6,7 +6,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import sf_dir
+from support import sf_dir
 
 from reelstats.plans import approximate
 from reelstats.sources.tables import Tables

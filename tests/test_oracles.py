@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
+from support import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 
 from reelstats import jobs
 from reelstats.plans import analytics, catalogue, exploration, join_samples, quality

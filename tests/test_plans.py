@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import sf_dir
+from support import sf_dir
 
 from reelstats import jobs
 from reelstats.operators.joins import plan_text

@@ -47,7 +47,7 @@ def test_csv_tables_convert_to_typed_parquet(spark):
         spark.createDataFrame(rows, schema).write.csv(f"{src}/{name}.csv", escape='"', quote='"',
                                                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     dst = fresh_dir(spark, "csv-dst")
-    written = convert_csv_tables(spark, src, dst)
+    written = convert_csv_tables(spark, src, dst, multi_line=True)
     assert sorted(written) == ["movie_genres", "movies", "ratings"]
     got_movies = sorted(tuple(r) for r in spark.read.parquet(written["movies"]).collect())
     assert got_movies == sorted(movies)
@@ -55,7 +55,7 @@ def test_csv_tables_convert_to_typed_parquet(spark):
     got_ratings = [tuple(r) for r in spark.read.parquet(written["ratings"]).collect()]
     assert len(got_ratings) == 1 and got_ratings[0][:3] == (7, 1, 4.5)
     with pytest.raises(Exception):
-        convert_csv_tables(spark, src, dst)
+        convert_csv_tables(spark, src, dst, multi_line=True)
 
 
 def test_number_rows_follows_order_across_partitions(spark):

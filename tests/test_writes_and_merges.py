@@ -6,7 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from conftest import sf_dir
+from support import sf_dir
 from pyspark.sql import functions as F
 
 from reelstats import jobs
