@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.words import AS_WRITTEN, Words, find_words, run_hashes, run_starts, text_parts
+from reelstats.llm.words import AS_WRITTEN, Words, find_words, run_hashes, run_starts, text_bytes, text_parts
 from reelstats.operators.joins import broadcast_if_small, materialize
 
 WINDOW = 20
@@ -140,21 +140,27 @@ def _cleaned(with_text: bool):
         counts, removed, kept, done = [], [], [], 0
         for part in text_parts(texts):
             known = _lists(places.slice(done, len(part)))
-            words = find_words(part, AS_WRITTEN)
-            gone = _gone(words, known, _lists(firsts.slice(done, len(part))))
+            first = _lists(firsts.slice(done, len(part)))
             done += len(part)
-            data = words.data.tobytes()
-            for t, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-                text, n_gone = data[words.text_start[t] : words.text_start[t + 1]], int(gone[a:b].sum())
-                counts.append(b - a)
+            data, limits = text_bytes(part)
+            data, limits = data.tobytes(), limits.tolist()
+            # Texts without a recurring phrase lose nothing and needn't be hashed.
+            some = [t for t, p in enumerate(known) if len(p)]
+            words = find_words(part.take(pa.array(some, pa.int64())), AS_WRITTEN)
+            gone = _gone(words, [known[t] for t in some], [first[t] for t in some])
+            touched = {t: (i, a, b) for i, (t, a, b) in enumerate(zip(some, words.first[:-1].tolist(), words.first[1:].tolist()))}
+            for t in range(len(part)):
+                text = data[limits[t] : limits[t + 1]]
+                own = text.split()
+                i, a, b = touched.get(t, (0, 0, 0))
+                n_gone = int(gone[a:b].sum())
+                counts.append(len(own))
                 removed.append(n_gone)
-                if with_text and n_gone:
-                    kept.append(_without(text, words.start[a:b] - words.text_start[t], gone[a:b]))
-                elif with_text:
-                    kept.append(text)
+                if with_text:
+                    kept.append(_without(text, words.start[a:b] - words.text_start[i], gone[a:b]) if n_gone else text)
                 else:
-                    own = text.split()
-                    kept.append(sha256(b" ".join([w for w, g in zip(own, gone[a:b].tolist()) if not g] if n_gone else own)).hexdigest())
+                    stays = [w for w, g in zip(own, gone[a:b].tolist()) if not g] if n_gone else own
+                    kept.append(sha256(b" ".join(stays)).hexdigest())
         kept = pa.array(kept, pa.binary()).cast(pa.string()) if with_text else pa.array(kept, pa.string())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), kept], ["n_words", "n_removed", "kept"]
