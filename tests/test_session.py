@@ -14,6 +14,7 @@ class _FakeConf:
 
 
 class _FakeContext:
+    master = "local[1]"
     applicationId = "app-test-unset"
 
     def __init__(self):
