@@ -432,11 +432,12 @@ def rating_model_evaluation(spark: SparkSession, base: str, model_dir: str | Non
 
 
 def user_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    """Ten unrated catalogued movies per user, ranked by the bias model's predicted rating."""
+    """Ten unrated catalogued movies per user, ranked by a prediction from biases and similar movies."""
     t = Tables(spark, base)
     pairs = materialize(rating_models.current_pairs(t.ratings))
     biases = rating_models.fit_biases(pairs, already_stored=True)
-    return rating_models.recommend_unrated(biases, pairs, t.movies)
+    neighbours = materialize(similar_movies_plan.nearest_neighbours(similar_movies_plan.movie_vectors(pairs)))
+    return rating_models.recommend_unrated(biases, pairs, t.movies, neighbours=neighbours)
 
 
 def user_taste_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -15,9 +15,10 @@ every other query of the session.
                     no side is broadcast.
 * ``shuffle_hash``  both sides are shuffled on the key; the right side is
                     hashed per partition.
-* ``repartition``   both sides are explicitly hash-partitioned on the key into
-                    the same number of partitions, then merge-joined, reusing
-                    that partitioning (no further exchange).
+* ``repartition``   both sides are hash-partitioned on the key, then
+                    merge-joined.  With ``partitions`` their number is fixed,
+                    which also keeps adaptive execution from splitting a hot key;
+                    without it, Spark chooses the number and splits hot keys.
 """
 
 from __future__ import annotations
@@ -64,10 +65,9 @@ def join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str =
     if strategy == "shuffle_hash":
         return left.join(right.hint("shuffle_hash"), keys, how)
     if strategy == "repartition":
-        n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lp = left.repartition(n, *keys)
-        rp = right.repartition(n, *keys)
-        return lp.hint("merge").join(rp.hint("merge"), keys, how)
+        if partitions is not None:
+            left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
+        return left.hint("merge").join(right.hint("merge"), keys, how)
     raise ValueError(f"unknown join strategy {strategy!r}; expected one of {STRATEGIES}")
 
 

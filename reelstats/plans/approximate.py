@@ -6,20 +6,17 @@
   sketches of a genre are unioned.  Ratings never meet the bridge row by row.
 * Per-movie quantiles use Spark's Greenwald-Khanna ``percentile_approx``,
   which merges partial summaries across tasks.
-* Heavy movies use a Misra-Gries summary per partition with a fixed number
-  of counters; summaries are merged by summing.  One pass over ratings, memory
-  bounded by the number of counters per task.
+* Heavy movies use Spark's frequent-items sketch: one pass over ratings, with
+  a fixed number of counters per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import materialize
 from reelstats.plans.analytics import bridge_pairs, rated_rows
 
 # log2 of the number of HLL registers for whole-table distinct counts (error ~0.8%).
@@ -28,8 +25,8 @@ TABLE_SKETCH_LG_K = 14
 SKETCH_LG_K = 12
 # Rank accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Counters per Misra-Gries summary; a movie's count is under-estimated by at most N / (counters + 1).
-HEAVY_COUNTERS = 10_000
+# Movies that a sketch of heavy movies tracks at a time.
+HEAVY_TRACKED = 10_000
 
 
 def approx_distinct_users(ratings: DataFrame, lg_k: int = TABLE_SKETCH_LG_K) -> DataFrame:
@@ -69,55 +66,23 @@ def approx_movie_rating_quantiles(ratings: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            ids = batch["movie_id"].dropna()
-            total += len(ids)
-            counts = counts.add(ids.value_counts(), fill_value=0)
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {
-                "movie_id": counts.index.astype("int64"),
-                "n": counts.values.astype("int64"),
-                "is_total": False,
-            }
-        )
-        yield pd.DataFrame({"movie_id": [0], "n": [total], "is_total": [True]})
-
-    return summarize
-
-
-def heavy_movie_summary(ratings: DataFrame, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries counts per movie plus the total row count (row with ``is_total``).
-
-    Each partition keeps at most ``counters`` counters; the merged count of a
-    movie is below its true count by at most N / (counters + 1).
-    """
-    ids = rated_rows(ratings).select("movie_id")
-    parts = ids.mapInPandas(_misra_gries(counters), "movie_id long, n long, is_total boolean")
-    return parts.groupBy("is_total", "movie_id").agg(F.sum("n").alias("n"))
-
-
-def approx_heavy_movies(ratings: DataFrame, min_share: float = 0.01,
-                        counters: int = HEAVY_COUNTERS) -> DataFrame:
+def approx_heavy_movies(ratings: DataFrame, min_share: float = 0.01, tracked: int = HEAVY_TRACKED) -> DataFrame:
     """Movies holding at least ``min_share`` of non-null rating rows, found in one pass.
 
-    The summary is written once (one scan of ratings); every movie at or above
-    ``min_share`` is reported, and none below ``min_share - 1/(counters+1)``.
-    The estimate adds half the error bound to the merged count.
+    A sketch never counts a movie too low, so every movie at or above
+    ``min_share`` is reported.  It counts too high by at most
+    ``2.7 * N / tracked`` rows, which bounds both the estimate's error and how
+    far below ``min_share`` a reported movie can be.
     """
-    summary = materialize(heavy_movie_summary(ratings, counters))
-    total = summary.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return summary.where(F.lit(False)).select("movie_id", F.lit(0.0).alias("share_estimate"))
-    slack = total / (counters + 1)
-    return summary.where(~F.col("is_total") & (F.col("n") >= min_share * total - slack)).select(
-        "movie_id", ((F.col("n") + F.lit(slack / 2)) / F.lit(float(total))).alias("share_estimate")
+    most = math.ceil(1 / min_share * 2)
+    found = rated_rows(ratings).where("movie_id is not null").agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(movie_id, {min(most, tracked)}, {tracked})").alias("top")
+    )
+    share = F.col("heavy.count") / F.col("total")
+    return (
+        found.select("total", F.explode("top").alias("heavy"))
+        .select(F.col("heavy.item").alias("movie_id"), share.alias("share_estimate"))
+        .where(F.col("share_estimate") >= min_share)
     )
 
 

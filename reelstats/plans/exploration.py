@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import known_amount, profit_pct, release_year, utc_year
-from reelstats.operators.joins import semi_join
+from reelstats.operators.joins import broadcast_if_small, semi_join
 from reelstats.operators.ranking import top1_per_group, top_k_per_group
 from reelstats.operators.sets import intersect_keys
 from reelstats.plans.analytics import bridge_pairs, movie_means, rated_rows
@@ -186,9 +186,13 @@ def user_genre_affinity(ratings: DataFrame, movie_genres: DataFrame) -> DataFram
     One scan of the ratings: each rating row is joined to its movie's genre
     list (bounded by the genre vocabulary) and expanded into one row per genre
     plus one marker row for the user's total, so a single aggregation yields
-    both the per-genre figures and the denominators, joined by a window.
+    both the per-genre figures and the denominators, joined by a window.  The
+    genre lists are stored first: small ones are broadcast, and beside large ones
+    Spark can split the rows of a hot movie.
     """
-    genre_lists = bridge_pairs(movie_genres).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    genre_lists = broadcast_if_small(
+        bridge_pairs(movie_genres).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    )
     marker = F.array(F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("genre")))
     per_genre_tags = F.transform("genres", lambda g: F.struct(F.lit(False).alias("is_total"), g.alias("genre")))
     tagged = (

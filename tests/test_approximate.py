@@ -67,15 +67,19 @@ def test_heavy_movies(tables):
         assert abs(est - shares[m]) <= 0.001
 
 
-def test_heavy_movies_with_few_counters_keeps_the_bound(spark, tables):
+def test_heavy_movies_with_a_small_sketch_keep_the_bound(tables):
     rated = tables.ratings.where("rating is not null")
     total = rated.count()
-    counts = {r["movie_id"]: r["count"] for r in rated.groupBy("movie_id").count().collect()}
-    summary = approximate.heavy_movie_summary(tables.ratings.repartition(4), counters=50).collect()
-    merged = {r["movie_id"]: r["n"] for r in summary if not r["is_total"]}
-    assert sum(r["n"] for r in summary if r["is_total"]) == total
-    for m, c in counts.items():
-        assert c - total / 51 <= merged.get(m, 0) <= c
+    shares = {r["movie_id"]: r["count"] / total for r in rated.groupBy("movie_id").count().collect()}
+    found = approximate.approx_heavy_movies(tables.ratings.repartition(4), min_share=0.02, tracked=300)
+    got = {r["movie_id"]: r["share_estimate"] for r in found.collect()}
+    assert got.keys() >= {m for m, s in shares.items() if s >= 0.02}
+    for m, estimate in got.items():
+        assert -1e-12 <= estimate - shares[m] <= 2.7 / 300
+
+
+def test_no_ratings_have_no_heavy_movies(tables):
+    assert approximate.approx_heavy_movies(tables.ratings.where("false")).collect() == []
 
 
 def test_sample_is_a_sub_multiset_of_about_one_percent(spark):
