@@ -180,9 +180,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
         docs.select("doc_id", _signer(collections)("text").alias("s")).select("doc_id", "s.*")
     )
     linkable = signed.where("n > 0 and doc_id is not null")
-    distinct = linkable.groupBy("n", "digest").agg(
+    # Stored, so that the join with all copies below can split a text with very many.
+    distinct = materialize(linkable.groupBy("n", "digest").agg(
         F.min("doc_id").alias("doc"), F.any_value("collections").alias("collections")
-    )
+    ))
     combinations = F.array(*[
         F.xxhash64(F.lit(i * collections + j), F.get("collections", F.lit(i)), F.get("collections", F.lit(j)))
         for i in range(collections) for j in range(i + 1, collections)
