@@ -185,7 +185,8 @@ def _with_removals(docs: DataFrame, with_text: bool) -> DataFrame:
     keyed = docs.select("doc_id", "text", _key().alias("key"))
     found = F.arrow_udf(_phrases, "array<struct<place: int, phrase: bigint>>")
     picked = keyed.select("key", F.explode(found("text")).alias("p")).select("key", "p.*")
-    recurring = picked.groupBy("phrase").count().where("count > 1").select("phrase")
+    # Stored before the join, so that Spark can split the places of a very common phrase.
+    recurring = broadcast_if_small(picked.groupBy("phrase").count().where("count > 1").select("phrase"))
     places = broadcast_if_small(
         picked.join(recurring, "phrase", "left_semi").groupBy("key").agg(F.collect_set("place").alias("places"))
     )
