@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -84,6 +85,17 @@ class PassageFinder:
         return len(words), sum(b - a for a, b in runs), sorted(found), spans
 
 
+class _TestItems:
+    """Test items as sent to the tasks; each Python process compiles them once."""
+
+    def __init__(self, items: list[tuple[str, str | None]], window: int):
+        self.items, self.window = items, window
+
+    @cached_property
+    def finder(self) -> PassageFinder:
+        return PassageFinder(self.items, self.window)
+
+
 def test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                   percent: int = CONTAMINATED_PERCENT) -> DataFrame:
     """``docs`` with a struct column ``test_passages`` (replaced if present).
@@ -99,10 +111,10 @@ def test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"test items hold {size} bytes of text; at most {MAX_ITEM_BYTES} fit in one automaton")
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")), "text").distinct().collect()
-    table = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+    shared = docs.sparkSession.sparkContext.broadcast(_TestItems([tuple(r) for r in rows], window))
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = PassageFinder(table.value, window)
+        finder = shared.value.finder
         for texts in batches:
             results = [finder.scan(t) for t in texts.to_pylist()]
             words = np.array([r[0] for r in results], np.int64)
@@ -123,5 +135,5 @@ def test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that repeat test items in a twentieth of their words or more."""
-    scanned = test_passages(docs, items)
-    return scanned.where("not test_passages.contaminated").select(*docs.columns)
+    scanned = test_passages(docs.select(F.struct("*").alias("row"), "text"), items)
+    return scanned.where("not test_passages.contaminated").select("row.*")

@@ -167,6 +167,16 @@ def default_rules() -> list[Rule]:
     return sorted(rules, key=lambda r: (-r.priority, r.label))
 
 
+def _word_numbers(text: str, places: list[int]) -> list[int]:
+    """Which word starts at each place of the text; places ascend."""
+    numbers, at, number = [], 0, 0
+    for place in places:
+        number += text.count(" ", at, place)
+        numbers.append(number)
+        at = place
+    return numbers
+
+
 class LicenceScanner:
     """Rules compiled for scanning many texts."""
 
@@ -200,10 +210,10 @@ class LicenceScanner:
     def scan(self, text: str | None) -> dict:
         words = normalised_words(text)
         plain = b" ".join(words).decode()
-        base = [(plain.count(" ", 0, m.start()), label)
+        base = [(m.start(), label)
                 for pattern, phrase, label in self.phrases if phrase in plain for m in pattern.finditer(plain)]
         found = self.detections(plain)
-        starts, base_labels = [at for at, _ in base], {label for _, label in base}
+        starts, base_labels = _word_numbers(plain, sorted(at for at, _ in base)), {label for _, label in base}
         return {
             "n_words": len(words), "n_base": len(base),
             "first_word": min(starts, default=None), "last_word": max(starts, default=None),
@@ -211,7 +221,8 @@ class LicenceScanner:
             "labels": sorted(base_labels | {rule.label for _, _, rule in found}),
             "score": max([rule.confidence for _, _, rule in found] + [0.6] * bool(base), default=0.0),
             "detections": [
-                {"label": r.label, "first_word": plain.count(" ", 0, a), "n_words": plain.count(" ", a, b) + 1} for a, b, r in found
+                {"label": r.label, "first_word": first, "n_words": plain.count(" ", a, b) + 1}
+                for first, (a, b, r) in zip(_word_numbers(plain, [a for a, _, _ in found]), found)
             ],
         }
 

@@ -87,6 +87,10 @@ def _moment(share: Column, first: Column, last: Column) -> Column:
     return 2 * demand / (first + F.sqrt(F.greatest(first * first + 2 * (last - first) * demand, F.lit(0.0))))
 
 
+def _digest() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
             most_repeats: int = MOST_REPEATS, end_factors: Sequence[float] = END_FACTORS) -> DataFrame:
     """What a mix takes of each row of ``docs(doc_id, source, text, ...)``.
@@ -97,7 +101,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: fl
     share a doc_id.  Null or empty texts have size 0 and are left out.  A null
     source is a source of its own.  An empty table gives an empty result.
     """
-    sized = materialize(docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("digest"), word_size(F.col("text")).alias("size")))
+    sized = materialize(docs.select("doc_id", "source", _digest().alias("digest"), word_size(F.col("text")).alias("size")))
     targets = materialize(source_targets(sized, weights, total_share, most_repeats))
     placed = sized.withColumn("place", F.xxhash64("doc_id", "digest")).withColumn(
         "range", F.pmod(F.shiftright("place", 48), F.lit(1 << 16)).cast("int").bitwiseXOR(F.lit(1 << 15)) * _RANGES / (1 << 16)
@@ -140,14 +144,12 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents of ``docs`` as often as the mix takes them, sorted by their moment of training.
 
     Adds the column ``training_moment`` (replaced if present).  Rows are sorted
-    by ranges of moments over all tasks.
+    by ranges of moments over all tasks.  Rows that repeat a doc_id, source and
+    text share the moments of one of them.
     """
-    plan = mixture(docs, **options).where("copies > 0").select(
-        F.col("digest").alias("_digest"), F.explode("moments").alias("_moment")
-    ).distinct()
+    plan = mixture(docs, **options).groupBy("digest").agg(F.max("moments").alias("moments"))
     return (
-        docs.withColumn("_digest", F.xxhash64("doc_id", "text")).join(plan, "_digest")
-        .withColumn("training_moment", F.col("_moment"))
-        .select(*[c for c in docs.columns if c != "training_moment"], "training_moment")
-        .orderBy("training_moment", "doc_id")
+        docs.drop("training_moment").select(F.struct("*").alias("row"), _digest().alias("digest"))
+        .join(plan, "digest").select("row", F.explode("moments").alias("training_moment"))
+        .select("row.*", "training_moment").orderBy("training_moment", "doc_id")
     )

@@ -207,5 +207,5 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[s
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, reject_below: float = REJECT_BELOW) -> DataFrame:
     """``docs`` without those that a model fitted on ``labels`` scores below ``reject_below``."""
-    scored = with_quality(docs, fit_quality(docs, labels))
-    return scored.where(F.col("quality_score") >= reject_below).select(*docs.columns)
+    scored = with_quality(docs.select(F.struct("*").alias("row"), "text"), fit_quality(docs, labels))
+    return scored.where(F.col("quality_score") >= reject_below).select("row.*")

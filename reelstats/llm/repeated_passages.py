@@ -181,7 +181,7 @@ def _key() -> Column:
 
 
 def _with_removals(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``docs`` with a struct column ``_clean`` of what stays."""
+    """Each row of ``docs`` as the struct ``row``, and what stays of its text as the struct ``clean``."""
     keyed = docs.select("doc_id", "text", _key().alias("key"))
     found = F.arrow_udf(_phrases, "array<struct<place: int, phrase: bigint>>")
     picked = keyed.select("key", F.explode(found("text")).alias("p")).select("key", "p.*")
@@ -200,10 +200,9 @@ def _with_removals(docs: DataFrame, with_text: bool) -> DataFrame:
     result = "struct<n_words: bigint, n_removed: bigint, kept: string>"
     clean = F.arrow_udf(_cleaned(with_text), result).asNondeterministic()
     return (
-        docs.withColumn("_key", _key())
-        .join(places.select(F.col("key").alias("_key"), F.col("places").alias("_places")), "_key", "left")
-        .join(firsts.select(F.col("key").alias("_key"), F.col("firsts").alias("_firsts")), "_key", "left")
-        .select(*docs.columns, clean("text", "_places", "_firsts").alias("_clean"))
+        docs.select(F.struct("*").alias("row"), _key().alias("key"))
+        .join(places, "key", "left").join(firsts, "key", "left")
+        .select("row", clean("row.text", "places", "firsts").alias("clean"))
     )
 
 
@@ -216,7 +215,7 @@ def repeated_passage_report(docs: DataFrame) -> DataFrame:
     empty result; further columns are not read.
     """
     cleaned = _with_removals(docs.select("doc_id", "text"), with_text=False)
-    return cleaned.select("doc_id", "_clean.n_words", "_clean.n_removed", F.col("_clean.kept").alias("kept_sha256"))
+    return cleaned.select("row.doc_id", "clean.n_words", "clean.n_removed", F.col("clean.kept").alias("kept_sha256"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -225,6 +224,6 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents that lose no word keep their text unchanged, null and empty ones
     included.  The other columns stay as they are.
     """
-    cleaned = _with_removals(docs, with_text=True).where("_clean.n_removed = 0 or _clean.n_removed < _clean.n_words")
-    text = F.when(F.col("_clean.n_removed") > 0, F.col("_clean.kept")).otherwise(F.col("text"))
-    return cleaned.withColumn("text", text).select(*docs.columns)
+    cleaned = _with_removals(docs, with_text=True).where("clean.n_removed = 0 or clean.n_removed < clean.n_words")
+    text = F.when(F.col("clean.n_removed") > 0, F.col("clean.kept")).otherwise(F.col("row.text"))
+    return cleaned.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -58,14 +58,9 @@ def _runs(host: Column, path: Column) -> Column:
 
     def of(text: Column, mark: str) -> Column:
         framed = F.concat(F.lit("^"), text, F.lit("$"))
-        parts = [
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))),
-                lambda at, n=n: F.concat(F.lit(mark), F.substring(framed, at, F.lit(n))),
-            )
-            for n in _RUN_LENGTHS
-        ]
-        return F.concat(*parts)
+        # Looking ahead finds runs that overlap, in one pass over the text.
+        runs = [F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in _RUN_LENGTHS]
+        return F.transform(F.concat(*runs), lambda run: F.concat(F.lit(mark), run))
 
     return F.concat(of(host, "h"), of(path, "p"))
 
