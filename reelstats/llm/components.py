@@ -11,7 +11,8 @@ from reelstats.operators.joins import materialize
 def _towards_smallest(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node next to it."""
     both = edges.union(edges.select(F.col("low"), F.col("high"))).toDF("node", "other")
-    smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+    # Stored before the join, so that Spark can split a node with very many neighbours; below too.
+    smallest = materialize(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")))
     return (
         both.where("other > node").join(smallest, "node")
         .select(F.col("other").alias("high"), F.col("root").alias("low")).distinct()
@@ -20,7 +21,7 @@ def _towards_smallest(edges: DataFrame) -> DataFrame:
 
 def _flatten(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("root"))
+    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("root")))
     moved = edges.join(smallest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
     return moved.union(smallest.select(F.col("high"), F.col("root").alias("low"))).distinct()
 
@@ -46,4 +47,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                 edges.select("low", "low").distinct()
             )
         seen = state
-        edges = materialize(_flatten(_towards_smallest(edges)))
+        edges = materialize(_flatten(materialize(_towards_smallest(edges))))
