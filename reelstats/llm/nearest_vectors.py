@@ -2,8 +2,9 @@
 
 Vectors are scaled to length one and rotated by a fixed random rotation, after
 which any few dimensions are a fair sample of all.  They are grouped into lists
-around centres; a query looks into the lists with the nearest centres, as many as
-a sample needs for the wanted recall.  Within a list, vectors are stored by blocks of dimensions.  After each block a test
+around centres, which are fitted on distinct vectors; a query looks into the lists
+with the nearest centres, as many as a sample needs for the wanted recall, and
+into further ones until they hold enough vectors.  Within a list, vectors are stored by blocks of dimensions.  After each block a test
 compares the distance so far, scaled up, with the best ones found: candidates
 that are almost surely too far are abandoned.  Survivors are measured exactly,
 in double precision, on the original vectors.
@@ -51,6 +52,11 @@ def _rotated(vectors: np.ndarray) -> np.ndarray:
     return (unit @ rotation(vectors.shape[1])).astype(np.float32)
 
 
+def _distinct(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors without repetitions, in the order in which they first stand."""
+    return vectors[np.sort(np.unique(vectors.round(5), axis=0, return_index=True)[1])]
+
+
 def _centres(sample: np.ndarray, n: int, rounds: int = 10) -> np.ndarray:
     """k-means centres of unit vectors."""
     centres = sample[np.random.default_rng(3).choice(len(sample), n, replace=False)]
@@ -76,6 +82,13 @@ def lists_to_probe(sample: np.ndarray, centres: np.ndarray, k: int, target: floa
     return int(np.quantile(np.take_along_axis(rank, lists, axis=1), target)) + 1
 
 
+def lists_for(close: np.ndarray, sizes: np.ndarray, probes: int, enough: int) -> list[np.ndarray]:
+    """For each row of ``close``, its ``probes`` closest lists, and more until they hold ``enough`` vectors."""
+    order = np.argsort(-close, axis=1, kind="stable")
+    needed = (np.cumsum(sizes[order], axis=1) < enough).sum(axis=1) + 1
+    return [row[:n] for row, n in zip(order, np.maximum(needed, probes))]
+
+
 def exact_cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Cosines in double precision; equal vectors get equal values wherever they stand."""
     vectors, query = vectors.astype(np.float64), query.astype(np.float64)
@@ -126,26 +139,30 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5,
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], schema)
     same = F.size("embedding") == lengths["n"]
-    n_lists = int(min(MOST_LISTS, max(1, lengths["count"] // VECTORS_PER_LIST)))
-    sample = stored.where(same).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
-    sample = _rotated(_matrix(sample["embedding"]))
-    fitted = _centres(sample, n_lists)
-    probes = lists_to_probe(sample, fitted, k, target_recall)
+    # Copies of one vector count once, or many centres would start, and stay, at the same place.
+    kinds = stored.where(same).groupBy(F.xxhash64("embedding").alias("key")).agg(F.min("vec_id").alias("vec_id"))
+    sample = stored.join(F.broadcast(kinds.orderBy("key").limit(SAMPLE_VECTORS)), "vec_id").toArrow().sort_by("key")
+    sample = _distinct(_rotated(_matrix(sample["embedding"])))
+    fitted = _centres(sample, int(min(MOST_LISTS, max(1, lengths["count"] // VECTORS_PER_LIST), len(sample))))
     centres = vectors.sparkSession.sparkContext.broadcast(fitted)
 
-    def lists_of(number: int):
-        def nearest(column: pa.Array) -> pa.Array:
-            close = _rotated(_matrix(column)) @ centres.value.T
-            chosen = np.argpartition(-close, min(number, n_lists) - 1, axis=1)[:, :number].astype(np.int32)
-            return pa.array(list(chosen), pa.list_(pa.int32()))
+    def nearest_list(column: pa.Array) -> pa.Array:
+        return pa.array((_rotated(_matrix(column)) @ centres.value.T).argmax(axis=1), pa.int32())
+
+    placed = materialize(stored.where(same).withColumn("list", F.arrow_udf(nearest_list, "int")("embedding")))
+    filled = placed.groupBy("list").agg(F.count(F.lit(1)).alias("size")).orderBy("list").toArrow()
+    lists, sizes = filled["list"].to_numpy(), filled["size"].to_numpy()
+    probes = lists_to_probe(sample, fitted[lists], k, target_recall)
 
-        return F.arrow_udf(nearest, "array<int>")
+    def lists_to_search(column: pa.Array) -> pa.Array:
+        close = _rotated(_matrix(column)) @ centres.value[lists].T
+        # One more than asked for, since the query itself may be among them.
+        return pa.array([lists[chosen] for chosen in lists_for(close, sizes, probes, k + 1)], pa.list_(pa.int32()))
 
-    placed = materialize(stored.where(same).withColumn("list", F.get(lists_of(1)("embedding"), F.lit(0))))
     chunks = placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK_VECTORS).cast("int").alias("chunks"))
     placed = placed.join(F.broadcast(chunks), "list").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int"))
     asked = (
-        clean(queries).where(same).withColumn("list", F.explode(lists_of(probes)("embedding")))
+        clean(queries).where(same).withColumn("list", F.explode(F.arrow_udf(lists_to_search, "array<int>")("embedding")))
         .join(F.broadcast(chunks), "list").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     )
 
