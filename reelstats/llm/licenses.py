@@ -40,6 +40,7 @@ NAMES = {
     "artistic-2.0": rf"artistic licen[sc]e{_VERSION} 2(?: 0)?",
     "bsd-2-clause": r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?",
     "bsd-3-clause": r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?",
+    "bsd": r"bsd(?: style)? licen[sc]e",
     "bsl-1.0": r"boost software licen[sc]e(?: 1 0)?",
     "cc0-1.0": r"(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?",
     "cc-by-3.0": r"(?:cc by|creative commons attribution)(?: licen[sc]e)? 3 0",
@@ -63,6 +64,7 @@ NAMES = {
     "lgpl-2.1": rf"gnu (?:lesser|library) general public licen[sc]e{_VERSION} 2(?: 1)?",
     "lgpl-3.0": rf"gnu lesser general public licen[sc]e{_VERSION} 3",
     "lgpl": r"gnu (?:lesser|library) general public licen[sc]e",
+    "mit": r"mit licen[sc]e",
     "mpl-1.1": rf"mozilla public licen[sc]e{_VERSION} 1 1",
     "mpl-2.0": rf"mozilla public licen[sc]e{_VERSION} 2(?: 0)?",
     "ms-pl": r"microsoft public licen[sc]e",
@@ -81,6 +83,49 @@ NAMES = {
     "zpl": r"zope public licen[sc]e",
 }
 
+
+
+def _numbered(short: str, number: str) -> tuple[str, ...]:
+    """Ways to write an abbreviation with its version, as in GPLv3, GPL v3 and GPL-3.0."""
+    return tuple(f"{short}{between}{number}" for between in ("", " ", "v", " v", " version "))
+
+
+# Abbreviations that mean a licence wherever they stand; ".0" may follow.
+ABBREVIATIONS = {
+    "agpl-3.0": _numbered("agpl", "3"),
+    "epl-1.0": _numbered("epl", "1"),
+    "epl-2.0": _numbered("epl", "2"),
+    "gpl-1.0": _numbered("gpl", "1"),
+    "gpl-2.0": _numbered("gpl", "2"),
+    "gpl-3.0": _numbered("gpl", "3"),
+    "lgpl-2.0": _numbered("lgpl", "2"),
+    "lgpl-2.1": _numbered("lgpl", "2 1"),
+    "lgpl-3.0": _numbered("lgpl", "3"),
+    "mpl-1.1": _numbered("mpl", "1 1"),
+    "mpl-2.0": _numbered("mpl", "2"),
+}
+
+# Short names that also mean other things, such as a university or a web server: they count after a statement only.
+SHORT_NAMES = {
+    "agpl": ("agpl",),
+    "apache-2.0": _numbered("apache", "2"),
+    "bsd": ("bsd",),
+    "bsd-2-clause": ("bsd 2 clause", "2 clause bsd"),
+    "bsd-3-clause": ("bsd 3 clause", "3 clause bsd"),
+    "gpl": ("gpl",),
+    "lgpl": ("lgpl",),
+    "mit": ("mit", "expat"),
+}
+
+# Further SPDX identifiers; those of the licences above follow from their labels.
+IDENTIFIERS = """
+0BSD AFL-2.1 AFL-3.0 AGPL-1.0 APSL-2.0 Apache-1.0 Artistic-1.0 BSD-1-Clause BSD-2-Clause-Patent BSD-3-Clause-Clear
+BSD-4-Clause BUSL-1.1 BlueOak-1.0.0 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CDDL-1.1 CPAL-1.0 ECL-2.0 EFL-2.0 Elastic-2.0 FTL HPND
+ICU IJG IPL-1.0 JSON LGPL-2.0 LPPL-1.3c Libpng Linux-OpenIB MIT-0 MPL-1.0 MS-RL MulanPSL-2.0 NPL-1.1 NTP ODC-By-1.0
+OFL-1.0 OLDAP-2.8 OSL-2.1 PDDL-1.0 PHP-3.01 Python-2.0 QPL-1.0 RPL-1.5 Ruby SISSL SSPL-1.0 Sleepycat TCL
+Unicode-3.0 Unicode-DFS-2016 Vim W3C X11 blessing bzip2-1.0.6 curl libtiff
+""".split()
+
 # Sentences of licence texts and notices that name no licence.
 NOTICES = {
     "mit": [
@@ -152,15 +197,19 @@ def _keywords(label: str, pattern: str) -> tuple[str, ...]:
 
 
 def default_rules() -> list[Rule]:
-    """Every statement with every licence's name and identifier, the notices, and the base phrases."""
+    """Every statement with every licence's names and identifier, the notices, and the base phrases."""
     rules = []
-    for label, name in NAMES.items():
-        identifier = re.escape(" ".join(re.split(r"[-.]", label)))
-        for prefix, priority, confidence in STATEMENTS:
-            if priority == 4:
+    patterns = [(label, name, _keywords(label, name), 1) for label, name in NAMES.items()]
+    for forms, least in ((ABBREVIATIONS, 1), (SHORT_NAMES, 2)):
+        patterns += [(label, rf"(?:gnu )?(?:{'|'.join(names)})(?: 0)?", names, least) for label, names in forms.items()]
+    for prefix, priority, confidence in STATEMENTS:
+        if priority == 4:
+            for label in {*NAMES, *ABBREVIATIONS, *SHORT_NAMES, *(i.lower() for i in IDENTIFIERS)}:
+                identifier = re.sub(r"[-.]", " ", label)
                 rules.append(Rule(label, _bounded(prefix + identifier), ("spdx",), priority, confidence))
-            else:
-                rules.append(Rule(label, _bounded(prefix + name), _keywords(label, name), priority, confidence))
+        else:
+            rules += [Rule(label, _bounded(prefix + pattern), keywords, priority, confidence)
+                      for label, pattern, keywords, least in patterns if priority >= least]
     for label, patterns in NOTICES.items():
         rules += [Rule(label, _bounded(p), _keywords(label, p), 3, 0.9) for p in patterns]
     rules += [Rule(label, _bounded(phrase), (phrase,), 1, 0.6) for phrase, label in PHRASES.items()]
