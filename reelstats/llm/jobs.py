@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from reelstats.llm import (
     chat_format,
     decontamination,
+    embedding_whitening,
     language_id,
+    lexical_search,
     licenses,
     mixing,
     near_duplicates,
@@ -21,6 +23,7 @@ from reelstats.llm import (
     repeated_passages,
     url_filter,
 )
+from reelstats.operators.joins import materialize
 from reelstats.sources.tables import table_path
 
 
@@ -105,3 +108,37 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages_by_document(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document repeats earlier passages, and a digest of the rest."""
     return repeated_passages.repeated_passage_report(read(spark, base, "documents").select("doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 32 leading whitened components of every vector, fitted on all of them.
+
+    Vectors are rounded down to steps of 1/64 first, so that sums over all of them are
+    exact.  ``deviation`` is a vector's squared distance from the mean, times the squared
+    number of vectors; it is null where that doesn't fit into a long.
+    """
+    step = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    usable = embedding_whitening.usable_vectors(read(spark, base, "embeddings").select("vec_id", "embedding"))
+    vectors = materialize(usable.select("vec_id", step.alias("embedding")))
+    model = embedding_whitening.fit_whitening(vectors)
+    if model is None:
+        return vectors.select(
+            "vec_id", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+                ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"), ("explained", "double"),
+                ("identity_error", "double"))]
+        ).limit(0)
+    n = F.lit(model.n).cast("long")
+    centred = F.zip_with("embedding", F.lit(model.sums), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(centred, F.lit(0).cast("long"), lambda total, c: F.try_add(total, F.try_multiply(c, c)))
+    return (
+        embedding_whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+            F.get(F.lit(model.explained), F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that best match every test item."""
+    return lexical_search.best_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))
