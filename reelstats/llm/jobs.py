@@ -6,11 +6,14 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``,
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (
     chat_format,
+    context_mixing,
     decontamination,
     embedding_whitening,
     language_id,
@@ -22,6 +25,7 @@ from reelstats.llm import (
     quality,
     repeated_passages,
     url_filter,
+    word_chances,
 )
 from reelstats.operators.joins import materialize
 from reelstats.sources.tables import table_path
@@ -142,3 +146,15 @@ def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents that best match every test item."""
     return lexical_search.best_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is by the language model and by its words alone, learned from six sevenths of them."""
+    docs = read(spark, base, "documents").select("doc_id", "text").withColumn("held_out", held_out(7, 2))
+    training = docs.where("not held_out").select("text")
+    counts = word_chances.count_words(training)
+    scored = word_chances.with_word_chances(context_mixing.with_text_bits(docs, context_mixing.fit_bits(training)), counts)
+    return scored.select(
+        "doc_id", "held_out", "word_chances.n_tokens", "word_chances.n_known", F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        F.col("word_chances.log10").alias("base_score"), (F.col("text_bits") * -math.log10(2)).alias("score"),
+    )
