@@ -30,6 +30,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ class Remembered:
 
 
 @dataclass
-class BitModel:
+class Mixer:
     """``counts`` has a row of zeros and ones per place; ``weights`` one per gate and context length."""
 
     counts: np.ndarray
@@ -191,6 +192,31 @@ class BitModel:
         return found
 
 
+class SharedCounts:
+    """The table of counts as sent to every process, with the latest mixer made from it there."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts, self.latest = counts, None
+
+    def mixer(self, weights: np.ndarray, refining: np.ndarray) -> Mixer:
+        if self.latest is None or not np.array_equal(self.latest.weights, weights):
+            self.latest = Mixer(self.counts, weights, refining)
+        return self.latest
+
+
+@dataclass(frozen=True)
+class BitModel:
+    """A fitted model; the large table is sent once, with ``shared``."""
+
+    shared: Broadcast[SharedCounts]
+    weights: np.ndarray
+    refining: np.ndarray
+
+    @property
+    def mixer(self) -> Mixer:
+        return self.shared.value.mixer(self.weights, self.refining)
+
+
 def refining_table(outcomes: np.ndarray) -> np.ndarray:
     """Share of ones per gate and step, drawn towards the prediction itself where few bits fell."""
     usual = _chance(np.linspace(-8, 8, _STEPS))[None, :]
@@ -267,17 +293,17 @@ def _bit_counts(runs: DataFrame, places: int) -> np.ndarray:
 def fit_bits(texts: DataFrame) -> BitModel:
     """The model of all texts in the first column of ``texts``; null counts as empty."""
     runs = materialize(counted_keys(texts, lambda part: byte_runs(part)[0]))
-    places = 1 << int(np.clip(np.ceil(np.log2(16 * max(runs.count(), 1))), 12, np.log2(MOST_PLACES)))
+    places = 1 << int(np.clip(np.ceil(np.log2(6 * max(runs.count(), 1))), 12, np.log2(MOST_PLACES)))
     spark = runs.sparkSession
-    counts = spark.sparkContext.broadcast(_bit_counts(runs, places))
+    shared = spark.sparkContext.broadcast(SharedCounts(_bit_counts(runs, places)))
     weights = np.full((_GATES, len(ORDERS)), 0.3)
     refining = refining_table(np.zeros((2, _GATES * _STEPS)))
 
-    def over_tasks(work: Callable[[BitModel, np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, size: int) -> np.ndarray:
+    def over_tasks(work: Callable[[Mixer, np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, size: int) -> np.ndarray:
         """The sum over all tasks of what ``work`` gives last for a model that starts from the common weights."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, total = BitModel(counts.value, start.copy(), refining), np.zeros(size)
+            model, total = Mixer(shared.value.counts, start.copy(), refining), np.zeros(size)
             for some, times in _run_chunks(batches):
                 total += work(model, some, times).ravel()
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["i", "value"])
@@ -285,7 +311,7 @@ def fit_bits(texts: DataFrame) -> BitModel:
         summed = runs.mapInArrow(run, "i bigint, value double").groupBy("i").agg(F.sum("value").alias("value")).toArrow()
         return summed.sort_by("i")["value"].to_numpy() if len(summed) else np.zeros(size)
 
-    def learn(model: BitModel, some: np.ndarray, times: np.ndarray) -> np.ndarray:
+    def learn(model: Mixer, some: np.ndarray, times: np.ndarray) -> np.ndarray:
         decided = model.learn(some, times)
         return np.column_stack([decided, decided[:, None] * model.weights])
 
@@ -293,7 +319,7 @@ def fit_bits(texts: DataFrame) -> BitModel:
         learned = over_tasks(learn, weights, _GATES * (1 + len(ORDERS))).reshape(_GATES, -1)
         weights = np.where(learned[:, :1] > 0, learned[:, 1:] / np.maximum(learned[:, :1], 1), weights)
     refining = refining_table(over_tasks(lambda model, some, times: model.outcomes(some, times), weights, 2 * _GATES * _STEPS))
-    return BitModel(counts.value, weights, refining)
+    return BitModel(shared, weights, refining)
 
 
 def with_text_bits(docs: DataFrame, model: BitModel) -> DataFrame:
@@ -302,14 +328,13 @@ def with_text_bits(docs: DataFrame, model: BitModel) -> DataFrame:
     A null text costs as much as an empty one.  A-Z count as lower case.  Every text has a
     finite cost, whatever its bytes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cost = model.mixer.cost
         for texts in batches:
             bits = [np.zeros(0)]
             for part in text_parts(texts):
                 runs, begins = byte_runs(part)
-                bits.append(np.add.reduceat(shared.value.cost(runs), begins[:-1]))
+                bits.append(np.add.reduceat(cost(runs), begins[:-1]))
             yield pa.array(np.concatenate(bits))
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -59,7 +59,7 @@ def test_chances_of_all_next_bytes_add_up_to_one_and_learning_pays(spark, texts)
     model = context_mixing.fit_bits(frame)
     for before in (b"\0\0\0\0\0", b"words", "漢a".encode() + b" ", b"never"):
         runs = np.array([int.from_bytes(before[-5:] + bytes([last])) for last in range(256)], np.uint64)
-        assert math.isclose((2.0 ** -model.bits(runs)).sum(), 1, rel_tol=1e-9)
+        assert math.isclose((2.0 ** -model.mixer.bits(runs)).sum(), 1, rel_tol=1e-9)
     new = [t for _, t in texts[140:157]]
     scored = context_mixing.with_text_bits(spark.createDataFrame([(t, 0.5) for t in new], "text string, text_bits double"), model)
     spent = sum(r.text_bits for r in scored.collect())
