@@ -55,7 +55,7 @@ _ORDER_SEEDS = seeds(len(ORDERS), 21)
 _BIT_SEED = seeds(1, 22)[0]
 _BATCH = 2048
 _KEPT_KEYS = 2_000_000  # different keys that a task adds up before it passes them on
-_CHUNK_RUNS = 200_000
+_CHUNK_RUNS = 100_000
 _ROWS = 100_000
 
 
@@ -132,17 +132,23 @@ class Mixer:
 
     def inputs(self, contexts: np.ndarray, runs: np.ndarray, bit: int, left_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' log-odds of a 1, and the gate; with ``left_out``, as if each run had occurred once less."""
-        counts = self.counts[_places(contexts, runs, bit, self.shift)]
+        counts = self.counts.take(_places(contexts, runs, bit, self.shift), axis=0)
+        zeros, ones = counts[:, :, 0], counts[:, :, 1]
         if left_out:
-            own = _bit(runs, bit)
-            counts[np.arange(len(runs)), :, own] -= 1
-            np.maximum(counts, 0, out=counts)
-        odds = np.log((counts[:, :, 1] + np.float32(_PRIOR)) / (counts[:, :, 0] + np.float32(_PRIOR)))
-        total = counts.sum(axis=2)
-        longest = len(ORDERS) - 1 - np.argmax(total[:, ::-1] > 0, axis=1)
-        seen = np.minimum(np.log2(np.maximum(total[np.arange(len(runs)), longest], 1)), _SEEN - 1).astype(np.int64)
+            own = _bit(runs, bit).astype(np.float32)[:, None]
+            zeros, ones = np.maximum(zeros - (1 - own), 0), np.maximum(ones - own, 0)
+        odds = np.log((ones + np.float32(_PRIOR)) / (zeros + np.float32(_PRIOR)))
+        total = zeros + ones
+        # A context was seen only if all shorter ones were.
+        longest = np.maximum((total > 0) @ np.ones(len(ORDERS), np.float32) - 1, 0).astype(np.int64)
+        times = total.ravel().take(np.arange(len(runs)) * len(ORDERS) + longest)
+        seen = np.minimum(np.log2(np.maximum(times, 1)), _SEEN - 1).astype(np.int64)
         return odds, (longest * _SEEN + seen) * 8 + bit
 
+    def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Log-odds of a 1 by all predictors together."""
+        return np.einsum("ij,ij->i", odds, self.weights.take(gate, axis=0))
+
     def refined(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """Chances of a 1: the mean of the mixed prediction and of what became of such predictions."""
         at = np.clip((mixed + 8) * ((_STEPS - 1) / 16), 0, _STEPS - 1.001)
@@ -159,7 +165,7 @@ class Mixer:
             contexts = _contexts(some)
             for bit in range(8):
                 odds, gate = self.inputs(contexts, some, bit)
-                chance = self.refined((odds * self.weights[gate]).sum(axis=1), gate)
+                chance = self.refined(self.mixed(odds, gate), gate)
                 total[begin : begin + _BATCH] -= np.log2(np.where(_bit(some, bit) == 1, chance, 1 - chance))
         return total
 
@@ -171,7 +177,7 @@ class Mixer:
             contexts = _contexts(some)
             for bit in range(8):
                 odds, gate = self.inputs(contexts, some, bit, left_out=True)
-                error = n * (_bit(some, bit) - _chance((odds * self.weights[gate]).sum(axis=1)))
+                error = n * (_bit(some, bit) - _chance(self.mixed(odds, gate)))
                 mass = np.bincount(gate, n, _GATES)
                 decided += mass
                 for i in range(len(ORDERS)):
@@ -186,7 +192,7 @@ class Mixer:
             contexts = _contexts(some)
             for bit in range(8):
                 odds, gate = self.inputs(contexts, some, bit, left_out=True)
-                mixed = (odds * self.weights[gate]).sum(axis=1)
+                mixed = self.mixed(odds, gate)
                 at = gate * _STEPS + np.clip(np.rint((mixed + 8) * ((_STEPS - 1) / 16)), 0, _STEPS - 1).astype(np.int64)
                 found += np.bincount(at, n, _GATES * _STEPS), np.bincount(at, n * _bit(some, bit), _GATES * _STEPS)
         return found
@@ -277,11 +283,11 @@ def _bit_counts(runs: DataFrame, places: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some, times in _run_chunks(batches):
             contexts = _contexts(some)
-            sides = np.concatenate([_places(contexts, some, bit, shift) * 2 + _bit(some, bit)[:, None] for bit in range(8)])
-            found, at = np.unique(sides, return_inverse=True)
-            n = np.bincount(at.ravel(), np.tile(np.repeat(times, len(ORDERS)), 8))
-            for at in range(0, len(found), _ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array(found[at : at + _ROWS].astype(np.int32)), pa.array(n[at : at + _ROWS])], ["side", "n"])
+            for i in range(len(ORDERS)):  # one context length at a time keeps the arrays small
+                sides = np.concatenate([_places(contexts[:, i : i + 1], some, bit, shift)[:, 0] * 2 + _bit(some, bit) for bit in range(8)])
+                found, at = np.unique(sides, return_inverse=True)
+                n = np.bincount(at, np.tile(times, 8))
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], ["side", "n"])
 
     counts = np.zeros(2 * places, np.float32)
     summed = runs.mapInArrow(count, "side int, n double").groupBy("side").agg(F.sum("n").cast("float").alias("n")).toArrow()

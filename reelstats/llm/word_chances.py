@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.context_mixing import counted_keys
+from reelstats.llm.context_mixing import Remembered, counted_keys
 from reelstats.llm.words import LOWERED, find_words, text_parts
 from reelstats.operators.joins import materialize
 
@@ -59,24 +60,37 @@ def _result(tokens: np.ndarray, known: np.ndarray, logs: np.ndarray) -> pa.Array
                                       ["n_tokens", "n_known", "log10"])
 
 
+class WordTable:
+    """Word counts as sent to every process, which remembers the words it looked up."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.n = keys[order], n[order]
+
+    def _find(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(words))
+        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
+        return np.where(self.keys[at] == words, self.n[at], 0.0)
+
+    @cached_property
+    def times(self) -> Remembered:
+        return Remembered(self._find, bits=19)
+
+
 def _by_lookup(docs: DataFrame, counts: WordCounts) -> DataFrame:
     table = counts.words.toArrow()
-    keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], n[order]))
+    shared = docs.sparkSession.sparkContext.broadcast(WordTable(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keys, n = shared.value
         for texts in batches:
             results = []
             for part in text_parts(texts):
                 words = find_words(part, LOWERED)
-                times = np.zeros(len(words.hashes) + 1)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, words.hashes), len(keys) - 1)
-                    times[:-1] = np.where(keys[at] == words.hashes, n[at], 0)
-                known = np.concatenate([[0], np.cumsum(times[:-1] > 0)])
-                logs = [np.log10(times[a:b] + 1).sum() for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
+                times = shared.value.times(words.hashes)
+                known = np.concatenate([[0], np.cumsum(times > 0)])
+                each = np.log10(times + 1)
+                logs = [each[a:b].sum() for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
                 results.append(_result(words.counts, np.diff(known[words.first]), np.array(logs)))
             yield pa.concat_arrays(results) if results else _result(*np.zeros((3, 0)))
 
