@@ -40,7 +40,7 @@ from reelstats.operators.joins import materialize
 # Context lengths in bytes; runs are one byte longer than the longest.
 ORDERS = (0, 1, 2, 3, 4, 5)
 # Places of the count table: two 4-byte counts each, held by every process.
-MOST_PLACES = 1 << 24
+MOST_PLACES = 1 << 23
 ROUNDS = 2
 _RATE = 0.1
 _RUN = max(ORDERS) + 1
@@ -54,7 +54,7 @@ _CONTEXT_BITS = np.array([((1 << 8 * order) - 1) << 8 for order in ORDERS], np.u
 _ORDER_SEEDS = seeds(len(ORDERS), 21)
 _BIT_SEED = seeds(1, 22)[0]
 _BATCH = 2048
-_KEPT_KEYS = 2_000_000  # different keys that a task adds up before it passes them on
+_KEPT_KEYS = 750_000  # different keys that a task adds up before it passes them on
 _CHUNK_RUNS = 100_000
 _ROWS = 100_000
 
