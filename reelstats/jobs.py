@@ -25,6 +25,7 @@ from reelstats.plans import (
     batch_runs,
     catalogue,
     exploration,
+    factor_recommendations,
     join_samples,
     quality,
     rating_models,
@@ -456,3 +457,15 @@ def rating_model_by_genre(spark: SparkSession, base: str, model_dir: str | None
 def similar_movies(spark: SparkSession, base: str) -> DataFrame:
     """Each rated movie's ten nearest movies by how their raters rated them."""
     return similar_movies_plan.similar_movies(Tables(spark, base).ratings)
+
+
+def user_recommendations_factors(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Ten unrated movies per user by learned taste; the learned vectors are saved at ``target``.
+
+    Movies that a user has any rating row for are left out, even where that row is unusable.
+    """
+    ratings = Tables(spark, base).ratings
+    target = target or fresh_dir(spark, "taste-vectors")
+    factor_recommendations.fit_factors(quality.latest_usable_ratings(ratings)).save(target)
+    log.info("saved user and movie vectors to %s", target)
+    return factor_recommendations.recommend(factor_recommendations.FactorModel.load(spark, target), ratings)
