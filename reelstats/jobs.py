@@ -24,12 +24,16 @@ from reelstats.plans import (
     approximate,
     batch_runs,
     catalogue,
+    correlations,
     exploration,
     factor_recommendations,
     join_samples,
+    keywords,
     quality,
     rating_models,
+    retention,
     taste_clusters,
+    version_history,
 )
 from reelstats.session import fresh_dir
 from reelstats.sources import catalogue_csv
@@ -469,3 +473,23 @@ def user_recommendations_factors(spark: SparkSession, base: str, target: str | N
     factor_recommendations.fit_factors(quality.latest_usable_ratings(ratings)).save(target)
     log.info("saved user and movie vectors to %s", target)
     return factor_recommendations.recommend(factor_recommendations.FactorModel.load(spark, target), ratings)
+
+
+def movie_version_history(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return version_history.movie_version_history(t.movies, t.movie_csv)
+
+
+def profit_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return correlations.profit_rating_correlation(t.movies, t.movie_genres, t.ratings)
+
+
+def genre_keywords(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return keywords.genre_keywords(t.movies, t.movie_genres)
+
+
+def signup_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return retention.signup_cohort_retention(t.users, t.ratings)

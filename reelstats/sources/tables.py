@@ -1,4 +1,4 @@
-"""Fixed schemas of the four tables and readers that enforce them.
+"""Fixed schemas of the tables and readers that enforce them.
 
 Every reader passes the schema to Spark instead of letting it infer one, so a
 file with a drifted column type fails at read time rather than giving quietly
@@ -49,11 +49,20 @@ MOVIE_CSV_SCHEMA = T.StructType(
     ]
 )
 
+USERS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("signed_up_at", T.TimestampType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "movie_genres": MOVIE_GENRES_SCHEMA,
     "ratings": RATINGS_SCHEMA,
     "movie_csv": MOVIE_CSV_SCHEMA,
+    "users": USERS_SCHEMA,
 }
 
 MOVIE_COLUMNS = [f.name for f in MOVIES_SCHEMA.fields]
@@ -79,7 +88,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one of the four tables from ``base`` with its fixed schema."""
+    """Read one of the tables from ``base`` with its fixed schema."""
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(SCHEMAS)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
@@ -107,3 +116,7 @@ class Tables:
     @property
     def movie_csv(self) -> DataFrame:
         return read_table(self.spark, self.base, "movie_csv")
+
+    @property
+    def users(self) -> DataFrame:
+        return read_table(self.spark, self.base, "users")

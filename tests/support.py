@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "movie_genres", "ratings", "movie_csv")
+TABLES = ("movies", "movie_genres", "ratings", "movie_csv", "users")
 
 
 def data_root() -> str:

@@ -6,7 +6,7 @@ import pytest
 from support import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 
 from reelstats import jobs
-from reelstats.plans import analytics, catalogue, exploration, join_samples, quality
+from reelstats.plans import analytics, catalogue, correlations, exploration, join_samples, keywords, quality, retention
 
 CASES = {
     "top_profit_by_year": analytics.TOP_PROFIT_BY_YEAR_SQL,
@@ -47,6 +47,9 @@ CASES = {
     "genre_movie_counts": exploration.GENRE_MOVIE_COUNTS_SQL,
     "join_broadcast_sample": join_samples.JOIN_BROADCAST_SAMPLE_SQL,
     "join_repartition_sample": join_samples.JOIN_REPARTITION_SAMPLE_SQL,
+    "profit_rating_correlation": correlations.PROFIT_RATING_CORRELATION_SQL,
+    "genre_keywords": keywords.GENRE_KEYWORDS_SQL,
+    "signup_cohort_retention": retention.SIGNUP_COHORT_RETENTION_SQL,
 }
 
 ORDERED = {"top_profit_by_year", "top_profit_by_year_ties", "genre_rating_stats", "summary_length_by_period",
