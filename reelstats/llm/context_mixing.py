@@ -57,7 +57,7 @@ _BATCH = 2048
 _KEPT_KEYS = 750_000  # different keys that a task adds up before it passes them on
 _CHUNK_RUNS = 100_000
 _ROWS = 100_000
-_SCORED_BYTES = 512 * 1024  # text scored at once, beside the table
+SCORED_BYTES = 512 * 1024  # text scored at once, beside the table
 
 
 def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -339,7 +339,7 @@ def with_text_bits(docs: DataFrame, model: BitModel) -> DataFrame:
         cost = model.mixer.cost
         for texts in batches:
             bits = [np.zeros(0)]
-            for part in text_parts(texts, _SCORED_BYTES):
+            for part in text_parts(texts, SCORED_BYTES):
                 runs, begins = byte_runs(part)
                 bits.append(np.add.reduceat(cost(runs), begins[:-1]))
             yield pa.array(np.concatenate(bits))
