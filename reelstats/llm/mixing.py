@@ -3,7 +3,8 @@
 Every source has a weight at the start and at the end of training and moves
 linearly between them.  Integrating the schedule gives the words that a source
 must have delivered by any moment; inverting this cumulative demand turns a
-place in the source's own sequence of documents into a moment of training.
+place in the source's own sequence of documents into a moment of training,
+counted as the share of all words that the sources have delivered by then.
 Sorting all documents by moment yields the training order.
 
 A source that must deliver less than it has leaves some documents out; one that
@@ -12,7 +13,8 @@ a hash of their id, so reruns agree.
 
 Everything is DataFrame expressions.  Running totals within a source are taken
 in two steps, over hash ranges and then inside each range, so a source with a
-third of all documents is spread over many tasks.
+third of all documents is spread over many tasks.  Sources may be many, such as
+one per web host: they too are ordered by ranges.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import materialize
+from reelstats.operators.joins import broadcast_if_small, materialize
+from reelstats.operators.numbering import number_rows
+from reelstats.operators.ordered_groups import OrderedGroups
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # Words to take, as a share of all words.
@@ -56,28 +60,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     largest.
     """
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    turn = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("rank") % len(weights) + 1).cast("int"))
-    full = Window.orderBy("full_at", "rank")
     ranked = (
-        per_source.withColumn("rank", F.row_number().over(turn) - 1)
-        .withColumn("weight", weight)
-        .withColumn("full_at", F.col("source_size") * most_repeats / F.col("weight"))
+        number_rows(per_source, "rank", [F.col("source").asc_nulls_last()])
+        .withColumn("rank", F.col("rank") - 1).withColumn("weight", weight)
+        .withColumn("full_at", F.col("source_size") * most_repeats / F.col("weight")).withColumn("all", F.lit(0))
     )
-    everything = Window.partitionBy()
-    wanted = F.sum("source_size").over(everything) * F.lit(total_share)
-    before = F.coalesce(F.sum("source_size").over(full.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most_repeats
-    open_weight = F.sum("weight").over(full.rowsBetween(0, Window.unboundedFollowing))
-    level = (wanted - before) / open_weight  # if all sources before this one are full and no other
-    return (
-        ranked.withColumn("level", level)
-        .withColumn("level", F.max("level").over(everything))
-        .withColumn("target", F.least(F.col("source_size") * float(most_repeats), F.col("weight") * F.col("level")))
-        .select("source", "rank", "source_size", "target")
+    by_level = (
+        OrderedGroups(ranked, ["all"], ["full_at", "rank"])
+        .with_total_before("full_size", F.col("source_size")).with_total_before("full_weight", F.col("weight")).frame
     )
+    total = by_level.agg(F.sum("source_size").alias("size"), F.sum("weight").alias("weight")).first()
+    # The level if all sources before this one are full and no other.
+    level = (F.lit(total.size) * F.lit(total_share) - F.col("full_size") * most_repeats) / (F.lit(total.weight) - F.col("full_weight"))
+    highest = by_level.agg(F.max(level)).first()[0]
+    target = F.least(F.col("source_size") * float(most_repeats), F.col("weight") * F.lit(highest))
+    return by_level.select("source", "rank", "source_size", target.alias("target"))
 
 
-def _moment(share: Column, first: Column, last: Column) -> Column:
+def _time(share: Column, first: Column, last: Column) -> Column:
     """When a source has delivered ``share`` of its words, if its weight moves from ``first`` to ``last``.
 
     The demand up to time t is ``first * t + (last - first) * t**2 / 2``, over
@@ -96,10 +97,10 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: fl
     """What a mix takes of each row of ``docs(doc_id, source, text, ...)``.
 
     Returns ``(doc_id, digest, source, size, source_size, target, copies, taken,
-    moments)``.  ``moments`` holds the moment of training, from 0 to 1, of each
-    copy; it is empty for documents left out.  ``digest`` tells apart rows that
-    share a doc_id.  Null or empty texts have size 0 and are left out.  A null
-    source is a source of its own.  An empty table gives an empty result.
+    moments)``.  ``moments`` holds the moment of training of each copy, as the
+    share of all words taken before it, from 0 to 1; it is empty for documents
+    left out.  ``digest`` tells apart rows that share a doc_id.  Null or empty
+    texts have size 0 and are left out.  A null source is a source of its own.  An empty table gives an empty result.
     """
     sized = materialize(docs.select("doc_id", "source", _digest().alias("digest"), word_size(F.col("text")).alias("size")))
     targets = materialize(source_targets(sized, weights, total_share, most_repeats))
@@ -120,21 +121,29 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: fl
         .withColumn("start", F.col("offset") + F.col("upto") - F.col("size"))
         .drop("_source", "_range", "offset", "upto", "place", "range")
     )
-    targets = targets.withColumnRenamed("source", "_source")
+    factor = F.element_at(F.array(*[F.lit(float(f)) for f in end_factors]), (F.col("rank") % len(end_factors) + 1).cast("int"))
+    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", factor.alias("factor"))
+    # All sources together have delivered steady * t + rising * t**2 words by time t.
+    steady, rising = targets.agg(
+        F.sum(F.col("target") * 2 / (1 + F.col("factor"))), F.sum(F.col("target") * (F.col("factor") - 1) / (1 + F.col("factor")))
+    ).first()
     rounds = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     # The last, partial pass takes the documents whose middle lies before the words that are still due.
     due = F.col("target") - F.col("rounds") * F.col("source_size")
     taken = (
-        running.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        running.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         .withColumn("rounds", rounds)
         .withColumn("copies", F.when(F.col("size") > 0, F.col("rounds") + F.when(F.col("start") + F.col("size") / 2 < due, 1).otherwise(0)).otherwise(0).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
-    factor = F.element_at(F.array(*[F.lit(float(f)) for f in end_factors]), (F.col("rank") % len(end_factors) + 1).cast("int"))
-    moments = F.transform(
-        F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.array().cast("array<int>")),
-        lambda k: _moment(F.least((k * F.col("source_size") + F.col("start")) / F.col("target"), F.lit(1.0)), F.lit(1.0), factor),
-    )
+
+    def moment(copy: Column) -> Column:
+        share = F.least((copy * F.col("source_size") + F.col("start")) / F.col("target"), F.lit(1.0))
+        time = _time(share, F.lit(1.0), F.col("factor"))
+        return F.least(time * (F.lit(steady) + F.lit(rising) * time) / (F.lit(steady) + F.lit(rising)), F.lit(1.0))
+
+    copies = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.array().cast("array<int>"))
+    moments = F.transform(copies, moment)
     return taken.withColumn("moments", moments).select(
         "doc_id", "digest", "source", "size", "source_size", "target", "copies", "taken", "moments"
     )
