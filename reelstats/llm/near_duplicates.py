@@ -96,8 +96,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``(a, b)`` whose full shingle sets are similar enough."""
     overlap = F.arrow_udf(_overlap, "struct<common: bigint, total: bigint>")
     both = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", overlap("text_a", "text_b").alias("o"))
     )
     return materialize(both.where(F.col("o.common") * 100 >= F.col("o.total") * percent).select("a", "b"))
@@ -141,7 +141,7 @@ def _matchable(shared: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     explode = F.arrow_udf(
         lambda t: pa.array([s.view(np.int64) for s in shingle_sets(t)], pa.list_(pa.int64())), "array<bigint>"
     )
-    shingles = materialize(texts.select(F.col("doc_id").alias("doc"), explode("text").alias("s")))
+    shingles = materialize(texts.select("doc", explode("text").alias("s")))
     own = (
         shingles.select("doc", F.explode("s").alias("shingle")).groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("doc")).where("docs = 1")
@@ -165,6 +165,10 @@ def _links_to_least_edited(buckets: DataFrame) -> DataFrame:
     return materialize(pairs.select(F.least("doc", "c.doc").alias("a"), F.greatest("doc", "c.doc").alias("b")).distinct())
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
                           collections: int = COLLECTIONS) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, kept)`` per document of ``docs(doc_id, text, ...)``.
@@ -173,17 +177,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
     marks the document of that id.  A text without words has no shingles and
     no links.  Null text counts as empty.  A row without doc_id can't be
     linked: its component is null and it is kept.  Rows that share a doc_id
-    count as one document.  An empty table gives an empty result; further
+    are in one group, with the links of each of their texts.  An empty table gives an empty result; further
     columns of ``docs`` are not read.
     """
     signed = materialize(
-        docs.select("doc_id", _signer(collections)("text").alias("s")).select("doc_id", "s.*")
+        docs.select("doc_id", _row_key(), _signer(collections)("text").alias("s")).select("doc_id", "row_key", "s.*")
     )
     linkable = signed.where("n > 0 and doc_id is not null")
     # Stored, so that the join with all copies below can split a text with very many.
-    distinct = materialize(linkable.groupBy("n", "digest").agg(
-        F.min("doc_id").alias("doc"), F.any_value("collections").alias("collections")
-    ))
+    # A set goes by a number of its own, as rows with different texts may share a doc_id.
+    distinct = materialize(
+        linkable.groupBy("n", "digest")
+        .agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.any_value("collections").alias("collections"))
+        .select("n", "digest", F.xxhash64("n", "digest").alias("doc"), "first.*", "collections")
+    )
     combinations = F.array(*[
         F.xxhash64(F.lit(i * collections + j), F.get("collections", F.lit(i)), F.get("collections", F.lit(j)))
         for i in range(collections) for j in range(i + 1, collections)
@@ -192,10 +199,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
     several = entries.groupBy("bucket").agg(F.min("doc").alias("x"), F.max("doc").alias("y")).where("x < y")
     shared = materialize(entries.join(several.select("bucket"), "bucket", "left_semi"))
 
-    texts = docs.select("doc_id", "text").join(
-        broadcast_if_small(shared.select(F.col("doc").alias("doc_id")).distinct()), "doc_id", "left_semi"
+    members = broadcast_if_small(
+        distinct.select("doc", "doc_id", "row_key").join(shared.select("doc").distinct(), "doc", "left_semi")
     )
-    texts = materialize(texts.dropDuplicates(["doc_id"]))
+    texts = docs.select(_row_key(), "text").join(members, "row_key").select("doc", "text")
+    texts = materialize(texts.dropDuplicates(["doc"]))
     buckets = _matchable(shared, texts, percent)
     near = _links_to_least_edited(buckets)
     links = _confirmed(near, texts, percent)
@@ -215,10 +223,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
     )
     links = links.union(_confirmed(across, texts, percent))
 
-    equal = linkable.join(distinct.select("n", "digest", "doc"), ["n", "digest"]).where("doc_id > doc").select(
-        F.col("doc").alias("a"), F.col("doc_id").alias("b")
+    similar = (
+        links.join(members.select(F.col("doc").alias("a"), F.col("doc_id").alias("id_a")), "a")
+        .join(members.select(F.col("doc").alias("b"), F.col("doc_id").alias("id_b")), "b")
+        .where("id_a != id_b").select("id_a", "id_b")
     )
-    groups = connected_components(links.union(equal), "a", "b")
+    firsts = distinct.select("n", "digest", F.col("doc_id").alias("id_a"))
+    equal = linkable.join(firsts, ["n", "digest"]).where("doc_id > id_a").select("id_a", F.col("doc_id").alias("id_b"))
+    groups = connected_components(similar.union(equal), "id_a", "id_b")
     return (
         signed.select("doc_id", F.col("n").alias("n_shingles"))
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
