@@ -10,14 +10,10 @@ in the same schema; only the execution differs.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from reelstats.operators.joins import join, physical_joins
 
-log = logging.getLogger(__name__)
-
 SAMPLE_COLUMNS = ["movie_id", "genre", "user_id", "rating", "rated_at"]
 
 
@@ -33,13 +29,16 @@ def bridge_sample_join(movie_genres: DataFrame, ratings: DataFrame, n: int = 100
     ``broadcast`` copies the sample to every task and never shuffles ratings;
     ``repartition`` hash-partitions both sides on movie_id before matching;
     ``merge`` shuffles both sides and forbids broadcasting; ``auto`` lets Spark
-    choose (and logs what it chose).  Null keys match nothing.
+    choose and records the join operators of the final plan, as a list of names in
+    the metadata of ``movie_id`` under ``physical_joins``.  Null keys match nothing.
     """
     small = first_bridge_rows(movie_genres, n)
     big = ratings.select("movie_id", "user_id", "rating", "rated_at")
     joined = join(big, small, "movie_id", "inner", strategy=strategy).select(*SAMPLE_COLUMNS)
     if strategy == "auto":
-        log.info("join strategy chosen for the %d-row bridge sample: %s", n, physical_joins(joined))
+        # Spark may still change the join while the inputs are read.  Asking for the RDD settles it, without joining yet.
+        joined.rdd
+        joined = joined.withMetadata("movie_id", {"physical_joins": physical_joins(joined)})
     return joined
 
 
