@@ -25,6 +25,7 @@ from reelstats.plans import (
     batch_runs,
     catalogue,
     correlations,
+    duplicate_titles,
     exploration,
     factor_recommendations,
     join_samples,
@@ -32,7 +33,9 @@ from reelstats.plans import (
     quality,
     rating_models,
     retention,
+    serving,
     taste_clusters,
+    user_history,
     version_history,
 )
 from reelstats.session import fresh_dir
@@ -369,6 +372,11 @@ def join_strategy_no_broadcast(spark: SparkSession, base: str) -> DataFrame:
     return join_samples.bridge_sample_join(t.movie_genres, t.ratings, n=100, strategy="merge")
 
 
+def join_strategy_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return join_samples.join_strategy_report(t.movie_genres, t.ratings)
+
+
 # --------------------------------------------------------------------------
 # Approximate answers and sampling
 # --------------------------------------------------------------------------
@@ -493,3 +501,37 @@ def genre_keywords(spark: SparkSession, base: str) -> DataFrame:
 def signup_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return retention.signup_cohort_retention(t.users, t.ratings)
+
+
+def movie_serving_table(spark: SparkSession, base: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write what a movie site shows about each movie to ``target`` and return it.
+
+    Catalogue lines and ratings that can't be used go to tables beside it, each with the reason.
+    """
+    t = Tables(spark, base)
+    target = target or fresh_dir(spark, "movie-serving")
+    write_parquet(catalogue_csv.quarantined_lines(t.movie_csv), f"{target}_bad_lines", overwrite=overwrite)
+    write_parquet(quality.quarantine_bad_ratings(t.ratings), f"{target}_bad_ratings", overwrite=overwrite)
+    write_parquet(serving.movie_serving_table(t.movies, t.movie_csv, t.movie_genres, t.ratings), target, overwrite=overwrite)
+    return spark.read.parquet(target)
+
+
+def user_timeline(spark: SparkSession, base: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write everything stored about each user to ``target``, in order of user and time, and return it.
+
+    Rows are sorted by user across all files, so a filter on ``user_id`` skips the files and pages of other users.
+    """
+    t = Tables(spark, base)
+    target = target or fresh_dir(spark, "user-timeline")
+    place = ["user_id", "event_no"]
+    timeline = user_history.user_timeline(t.users, t.ratings).repartitionByRange(*place).sortWithinPartitions(*place)
+    write_parquet(timeline, target, overwrite=overwrite)
+    return spark.read.parquet(target)
+
+
+def rating_features_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return user_history.rating_features_as_known(Tables(spark, base).ratings)
+
+
+def duplicate_movies(spark: SparkSession, base: str) -> DataFrame:
+    return duplicate_titles.duplicate_movies(Tables(spark, base).movies)

@@ -6,7 +6,17 @@ import pytest
 from support import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 
 from reelstats import jobs
-from reelstats.plans import analytics, catalogue, correlations, exploration, join_samples, keywords, quality, retention
+from reelstats.plans import (
+    analytics,
+    catalogue,
+    correlations,
+    exploration,
+    join_samples,
+    keywords,
+    quality,
+    retention,
+    user_history,
+)
 
 CASES = {
     "top_profit_by_year": analytics.TOP_PROFIT_BY_YEAR_SQL,
@@ -50,6 +60,8 @@ CASES = {
     "profit_rating_correlation": correlations.PROFIT_RATING_CORRELATION_SQL,
     "genre_keywords": keywords.GENRE_KEYWORDS_SQL,
     "signup_cohort_retention": retention.SIGNUP_COHORT_RETENTION_SQL,
+    "user_timeline": user_history.USER_TIMELINE_SQL,
+    "rating_features_as_known": user_history.RATING_FEATURES_AS_KNOWN_SQL,
 }
 
 ORDERED = {"top_profit_by_year", "top_profit_by_year_ties", "genre_rating_stats", "summary_length_by_period",
