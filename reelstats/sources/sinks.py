@@ -1,10 +1,11 @@
-"""Parquet writers with explicit overwrite behavior, and CSV-to-Parquet conversion."""
+"""Parquet writers with explicit overwrite behavior, tables written by partition, and CSV-to-Parquet conversion."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,26 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
     return path
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Write ``df`` as the partition ``column = value`` of the table at ``path``; other partitions stay.
+
+    The partition appears once all of its rows are written.  Writing it again
+    replaces it, so a step that is repeated after a failure stores its rows once.
+    """
+    numbered = df.withColumn(column, F.lit(value).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def convert_csv_tables(spark: SparkSession, src: str, dst: str, overwrite: bool = False,
                        multi_line: bool = False) -> dict[str, str]:
     """Convert headerless CSV copies of the catalogue tables under ``src`` to typed Parquet under ``dst``.

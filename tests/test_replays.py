@@ -3,56 +3,65 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
 
 from reelstats.functions.columns import format_percent
 from reelstats.operators import keyed_tables
-from reelstats.operators.parts import finished_parts
 from reelstats.plans import quality
 from reelstats.sources.tables import RATINGS_SCHEMA
 from reelstats.streaming.rating_streams import sessions
-from reelstats.streaming.runtime import append_batch, compact_batches, read_batches
+from reelstats.streaming.runtime import append_batch, read_batches
 
 
 def _table(name: str) -> str:
     return f"{tempfile.mkdtemp(prefix='reelstats-replay-')}/{name}"
 
 
-def _broken_off(df, folder: str) -> None:
-    """Leave some rows behind as a write does that never finished."""
-    df.limit(1).write.parquet(f"{folder}/attempt=0")
-    os.remove(f"{folder}/attempt=0/_SUCCESS")
+def _broken_off(df, table: str, partition: str) -> None:
+    """Leave some rows behind as writes do that never finished: on their way to the table, and in the partition."""
+    df.limit(1).write.parquet(f"{table}/.spark-staging-0/{partition}")
+    df.limit(1).write.parquet(f"{table}/{partition}")
 
 
 def test_replayed_batch_keeps_all_rows(spark):
     log, rows = _table("log"), spark.range(2)
+    assert read_batches(spark, log, rows.schema).collect() == []
     append_batch(spark.range(10, 12), log, 0)
-    _broken_off(rows, f"{log}/batch_id=1")
+    _broken_off(rows, log, "batch_id=1")
     for _ in range(2):
         append_batch(rows, log, 1)
         assert sorted(r.id for r in read_batches(spark, log, rows.schema).collect()) == [0, 1, 10, 11]
-    compact_batches(spark, log)
     append_batch(spark.range(20, 21), log, 2)
-    assert len(finished_parts(spark, log, "upto")) == 1
     assert sorted(r.id for r in read_batches(spark, log, rows.schema).collect()) == [0, 1, 10, 11, 20]
 
 
+def test_batches_without_rows_leave_an_empty_log(spark):
+    log = _table("log")
+    append_batch(spark.range(0), log, 0)
+    assert read_batches(spark, log, spark.range(0).schema).collect() == []
+
+
 def test_replayed_version_starts_from_the_one_before(spark):
     table, union = _table("keyed"), lambda a, b: a.union(b).distinct()
     keyed_tables.merge_into(spark, table, spark.range(2), union, version=0)
-    _broken_off(spark.range(5, 7), f"{table}/version=1")
+    spark.range(5, 6).write.parquet(f"{table}/.spark-staging-1/version=1")
     assert keyed_tables.latest_version(spark, table) == 0
+    _broken_off(spark.range(7, 9), table, "version=1")
     for _ in range(2):
         merged = keyed_tables.merge_into(spark, table, spark.range(5, 7), union, version=1)
         assert sorted(r.id for r in merged.collect()) == [0, 1, 5, 6]
 
 
+def test_merging_nothing_gives_an_empty_table(spark):
+    merged = keyed_tables.merge_into(spark, _table("keyed"), spark.range(0), lambda a, b: a.union(b))
+    assert merged.columns == ["id"] and merged.collect() == []
+
+
 def test_unreadable_storage_is_no_empty_table(spark):
     with pytest.raises(Exception):
-        finished_parts(spark, "nosuchstore://bucket/table", "version")
+        keyed_tables.latest_version(spark, "nosuchstore://bucket/table")
 
 
 def _rating(rating, rated, ingested):
