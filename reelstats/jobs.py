@@ -30,6 +30,7 @@ from reelstats.plans import (
     factor_recommendations,
     join_samples,
     keywords,
+    public_dataset,
     quality,
     rating_models,
     retention,
@@ -535,3 +536,17 @@ def rating_features_as_known(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_movies(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_titles.duplicate_movies(Tables(spark, base).movies)
+
+
+def release_public_dataset(spark: SparkSession, base: str, target: str | None = None,
+                           min_ratings: int = public_dataset.MIN_RATINGS) -> DataFrame:
+    """Write ratings, movies and genres without account numbers as CSV below ``target``; return the ratings.
+
+    Which account has which number is written beside the released folder, to ``{target}_accounts``.
+    """
+    t = Tables(spark, base)
+    target = target or fresh_dir(spark, "public-dataset")
+    dataset = public_dataset.public_dataset(t.ratings, t.movies, t.movie_genres, min_ratings)
+    dataset.write(target, f"{target}_accounts")
+    log.info("released ratings to %s", target)
+    return dataset.ratings

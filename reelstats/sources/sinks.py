@@ -1,4 +1,4 @@
-"""Parquet writers with explicit overwrite behavior, tables written by partition, and CSV-to-Parquet conversion."""
+"""Parquet and CSV writers with explicit overwrite behavior, tables written by partition, and CSV-to-Parquet conversion."""
 
 from __future__ import annotations
 
@@ -29,6 +29,14 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False,
     return path
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as headerless CSV that ``read_csv_table`` reads back: null as an empty field, times in UTC."""
+    df.write.option("timeZone", "UTC").csv(
+        path, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return path
+
+
 def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     """Write ``df`` as the partition ``column = value`` of the table at ``path``; other partitions stay.
 
