@@ -73,6 +73,28 @@ def test_search_equals_scoring_every_movie(spark, monkeypatch, part_movies, tmp_
     assert [r.movie_id for r in predicted] == [5] and np.isclose(predicted[0].prediction, scores[3, 5])
 
 
+def test_search_stops_once_no_other_movie_can_score_enough():
+    """Movies with long vectors but poor ratings don't keep users of faint taste from stopping."""
+    rng = np.random.default_rng(12)
+    movies = rng.normal(size=(50_000, 5)) * [1, 0.1, 0.1, 0.1, 0.1]
+    movies[::100] = [-3, 2, 2, 2, 2]
+    users = rng.normal(size=(20, 4)) * 0.05
+    search, scored = plan.MovieSearch(np.arange(50_000), movies), []
+
+    class Counted:
+        def __init__(self, factors):
+            self.factors = factors
+
+        def __getitem__(self, places):
+            scored.append(len(self.factors[places]))
+            return self.factors[places]
+
+    search.factors = Counted(search.factors)
+    found, _ = search.best(users, 10, int(plan.user_levels(users).max()))
+    assert (found == np.argsort(-(movies[:, 0] + users @ movies[:, 1:].T), axis=1)[:, :10]).all()
+    assert sum(scored) < 1_000
+
+
 def test_unusable_ratings_hide_movies_but_teach_nothing(spark, tmp_path):
     rows = [(1, 1, 5.0), (1, 2, 0.3), (2, 2, 4.0), (2, 3, 1.0), (3, 1, None)]
     ratings_df(spark, rows).write.parquet(f"{tmp_path}/ratings.parquet")
