@@ -3,7 +3,7 @@
 One interpolated Kneser-Ney model per language predicts each character from the
 three before it.  A text goes to the language whose model needs the fewest bits
 per character.  If even that model needs more than texts of its language do, the
-language is rejected as unknown; the limit is calibrated on training texts.
+language is rejected as unknown; the limit is calibrated on all training texts.
 
 Counts cover all training texts.  Each task adds up its own, so what is shuffled
 depends on the number of distinct character sequences.  The model keeps them all.
@@ -33,8 +33,7 @@ ORDER = 4
 PART_CELLS = 20_000_000
 CHUNK_SEQUENCES = 4_000_000
 MOST_LANGUAGES = 200
-# About how many training texts per language the rejection limit is calibrated on, and the share of them it accepts.
-CALIBRATION_TEXTS = 500
+# Share of a language's training texts that its rejection limit accepts.
 ACCEPTED = 0.995
 UNKNOWN = "und"
 RESULT = "struct<name: string, nearest: string, bits: double, score: double>"
@@ -243,12 +242,12 @@ def _split(totals: DataFrame, parts: int) -> SplitModels:
 
 
 def fit_languages(docs: DataFrame, part_cells: int = PART_CELLS) -> LanguageModels | SplitModels | None:
-    """Models of every language in ``docs(doc_id, text, lang)``; rows without a language are left out.
+    """Models of every language in ``docs(text, lang)``; rows without a language are left out.
 
     None if no row has one.  More than ``MOST_LANGUAGES`` languages raise an error.
     """
-    labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
-    counted = labelled.select("text", "lang").mapInArrow(_count, "lang string, code bigint, n bigint")
+    labelled = docs.where("lang is not null").select("text", "lang")
+    counted = labelled.mapInArrow(_count, "lang string, code bigint, n bigint")
     totals = materialize(counted.groupBy("lang", "code").agg(F.sum("n").alias("n")))
     languages = [r.lang for r in totals.select("lang").distinct().collect()]
     if not languages:
@@ -259,11 +258,7 @@ def fit_languages(docs: DataFrame, part_cells: int = PART_CELLS) -> LanguageMode
     parts = -(-distinct * len(languages) // part_cells)
     models = _split(totals, parts) if parts > 1 else build_models(_by_language(totals.toArrow()))
 
-    # A hash of the id places each text between 0 and 1; the lowest share of a language is its sample.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    chosen = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("texts") < CALIBRATION_TEXTS)
-    scored = identify(chosen.select("lang", "text"), models)
+    scored = identify(labelled, models)
     limits = dict(
         scored.where("language.nearest = lang").groupBy("lang")
         .agg(F.percentile_approx("language.bits", ACCEPTED)).collect()

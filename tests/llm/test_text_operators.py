@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from hashlib import sha256
@@ -167,6 +168,21 @@ def test_languages_are_told_apart(spark):
     assert language_id.fit_languages(odd) is None and language_id.identify(odd, None).count() == 3
 
 
+def test_limits_rest_on_all_training_texts(spark):
+    rng = random.Random(2)  # words made up for the test
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(2, 8)))
+    rows = [(i, " ".join(word("abcdeo" if i % 2 else "oprstu") for _ in range(rng.randint(1, 12))), "one" if i % 2 else "two") for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.fit_languages(frame)
+    bits: dict[str, list[float]] = {"one": [], "two": []}
+    for r in language_id.identify(frame, models).collect():
+        if r.language.nearest == r.lang:
+            bits[r.lang].append(r.language.bits)
+    for language, limit in zip(models.languages, models.limits):
+        own = sorted(bits[language])
+        assert limit == own[math.ceil(language_id.ACCEPTED * len(own)) - 1]
+
+
 def test_all_sequences_count_and_split_models_agree(spark):
     rng = random.Random(5)
     ideographs = "".join(map(chr, range(0x4E00, 0x5600)))
