@@ -57,6 +57,7 @@ _BATCH = 2048
 _KEPT_KEYS = 750_000  # different keys that a task adds up before it passes them on
 _CHUNK_RUNS = 100_000
 _ROWS = 100_000
+SIDES_AT_ONCE = 1 << 21  # counts that the driver receives at once
 SCORED_BYTES = 512 * 1024  # text scored at once, beside the table
 
 
@@ -291,9 +292,10 @@ def _bit_counts(runs: DataFrame, places: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], ["side", "n"])
 
     counts = np.zeros(2 * places, np.float32)
-    summed = runs.mapInArrow(count, "side int, n double").groupBy("side").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    for batch in summed.to_batches():
-        counts[batch["side"].to_numpy()] = batch["n"].to_numpy()
+    summed = materialize(runs.mapInArrow(count, "side int, n double").groupBy("side").agg(F.sum("n").cast("float").alias("n")))
+    for begin in range(0, len(counts), SIDES_AT_ONCE):  # the driver holds few rows beside the table
+        for batch in summed.where(F.col("side").between(begin, begin + SIDES_AT_ONCE - 1)).toArrow().to_batches():
+            counts[batch["side"].to_numpy()] = batch["n"].to_numpy()
     return counts.reshape(places, 2)
 
 
