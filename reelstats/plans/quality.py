@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import is_half_step_rating, is_usable_rating, seconds_between, utc_month_start
+from reelstats.operators.row_parts import in_parts
 from reelstats.sources.tables import RATING_COLUMNS
 
 LATE_AFTER_SECONDS = 86_400
@@ -109,10 +110,10 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
     """Pairs of user and movie rated at two or more distinct times, with first and latest rating.
 
     Usable rows only, exact repeats once.  Where one rated_at carries several
-    values the highest counts.
+    values the highest counts.  Ratings are shuffled once, by pair.
     """
     per_time = (
-        usable_ratings(ratings)
+        in_parts(usable_ratings(ratings).select("user_id", "movie_id", "rated_at", "rating"), ratings.count(), "user_id", "movie_id")
         .groupBy("user_id", "movie_id", "rated_at")
         .agg(F.max("rating").alias("rating"))
     )

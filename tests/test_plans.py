@@ -67,3 +67,7 @@ def test_rating_scan_reads_only_needed_columns(spark):
 def test_release_date_filter_reaches_the_scan(spark):
     text = plan_text(jobs.top_profit_by_year(spark, sf_dir("sf0.01")), "formatted")
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(release_date,2000-01-01\)", text)
+
+
+def test_revisions_shuffle_ratings_once(spark):
+    assert len(re.findall(r"\+- Exchange", plan_text(jobs.rating_revisions(spark, sf_dir("sf0.1")), "simple"))) == 1
