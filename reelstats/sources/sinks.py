@@ -73,20 +73,19 @@ def convert_csv_tables(spark: SparkSession, src: str, dst: str, overwrite: bool
 
 
 def written_columns_report(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """Rows, nulls and distinct values of every column of the written tables, by table and position."""
+    """Rows, nulls and distinct values of every column of the written tables, by table and position.
+
+    Columns are read one by one, so a task holds the different values of one column only.
+    """
     reports = []
     for name, path in written.items():
         table = spark.read.parquet(path)
-        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
-            F.struct(F.count(c).alias("known"), F.count_distinct(c).alias("distinct")).alias(f"_{i}")
-            for i, c in enumerate(table.columns)
-        ])
-        columns = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
-                     (F.col("row_count") - F.col(f"_{i}.known")).alias("null_count"),
-                     F.col(f"_{i}.distinct").alias("distinct_count"))
-            for i, c in enumerate(table.columns)
-        ])
-        reports.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.explode(columns).alias("c")).select(
-            "table_name", "c.column_name", "c.position", "row_count", "c.null_count", "c.distinct_count"))
+        for position, column in enumerate(table.columns):
+            values = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            reports.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(position).alias("position"),
+                     "row_count", "null_count", "distinct_count"))
     return reduce(DataFrame.unionByName, reports)

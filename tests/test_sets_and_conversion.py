@@ -10,9 +10,10 @@ from collections import Counter
 
 import pytest
 
+from reelstats.operators.joins import plan_text
 from reelstats.operators.sets import intersect_keys, union_tagged
 from reelstats.session import fresh_dir
-from reelstats.sources.sinks import convert_csv_tables
+from reelstats.sources.sinks import convert_csv_tables, written_columns_report
 from reelstats.sources.tables import MOVIE_GENRES_SCHEMA, MOVIES_SCHEMA, RATINGS_SCHEMA
 
 
@@ -106,3 +107,12 @@ def test_sql_over_views_gives_equal_answers_from_csv_and_parquet(spark):
     assert [(p, round(a, 9), n) for p, a, n in from_csv] == [("2000-2004", 2.0, 1), ("2005-2009", round(2 / 3, 9), 3)]
     with pytest.raises(ValueError):
         sql_over_views(spark, src, query, "json")
+
+
+def test_written_columns_are_counted_one_by_one(spark, tmp_path):
+    """Counting the different values of all columns at once would hold every row once per column."""
+    path = f"{tmp_path}/t"
+    spark.createDataFrame([(1, "a"), (1, None), (2, "a")], "n int, s string").write.parquet(path)
+    report = written_columns_report(spark, {"t": path})
+    assert {tuple(r) for r in report.collect()} == {("t", "n", 0, 3, 0, 2), ("t", "s", 1, 3, 1, 1)}
+    assert "Expand" not in plan_text(report, "simple")
