@@ -6,14 +6,18 @@ user or a blockbuster over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.joins import anti_join, materialize, semi_join
 from reelstats.operators.ordered_groups import OrderedGroups
 from reelstats.operators.sets import union_tagged
-from reelstats.plans.quality import clean_ratings
+from reelstats.plans.quality import usable_ratings
 from reelstats.sources.tables import RATING_COLUMNS
 
+# Ratings of one user or movie that a single task puts in order.
+ROWS_IN_ORDER = 1_000_000
+
 TIMELINE_COLUMNS = ["user_id", "event_no", "source", "event_at", "country", "movie_id", "rating", "ingested_at"]
 
 
@@ -32,28 +36,51 @@ def user_timeline(users: DataFrame, ratings: DataFrame) -> DataFrame:
     return ordered.with_total_before("_earlier", F.lit(1)).frame.withColumn("event_no", F.col("_earlier") + 1).select(*TIMELINE_COLUMNS)
 
 
-def _with_known(rows: DataFrame, arrivals: DataFrame, key: str, name: str) -> DataFrame:
-    """Adds how many ``arrivals`` with the same ``key`` came before each row's ``rated_at``, and their mean rating."""
+def _in_ranges(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with what was known by ``key``, for keys with more rows than one task should sort."""
     asked = rows.withColumn("_at", F.col("rated_at")).withColumn("_arrived", F.lit(0)).withColumn("_value", F.lit(0.0))
-    came = arrivals.select(key, F.col("ingested_at").alias("_at"), F.lit(1).alias("_arrived"), F.col("rating").alias("_value"))
-    # At equal times the question comes first: what arrives at that very moment isn't known yet.
+    came = rows.select(key, F.col("ingested_at").alias("_at"), F.lit(1).alias("_arrived"), F.col("rating").alias("_value"))
     events = OrderedGroups(asked.unionByName(came, allowMissingColumns=True), [key], ["_at", "_arrived"])
     counted = events.with_total_before(f"{name}_count", F.col("_arrived")).with_total_before("_sum", F.col("_value")).frame
-    return (
-        counted.where("_arrived = 0").withColumn(f"{name}_avg", F.try_divide("_sum", f"{name}_count"))
-        .select(*rows.columns, f"{name}_count", f"{name}_avg")
-    )
+    return counted.where("_arrived = 0")
+
+
+def _in_tasks(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows``, already divided by ``key``, with what was known by it.  Each row becomes a question and an arrival within its task."""
+    event = lambda at, arrived: F.struct(F.col(at).alias("_at"), F.lit(arrived).alias("_arrived"))
+    events = rows.select("*", F.inline(F.array(event("rated_at", 0), event("ingested_at", 1))))
+    before = Window.partitionBy(key).orderBy("_at", "_arrived").rowsBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        "*", F.sum("_arrived").over(before).alias(f"{name}_count"), F.sum(F.col("_arrived") * F.col("rating")).over(before).alias("_sum"),
+    ).where("_arrived = 0")
+
+
+def _with_known(rows: DataFrame, key: str, name: str, most_rows: int, distinct: bool = False) -> DataFrame:
+    """Adds how many ``rows`` with the same ``key`` arrived before each row's ``rated_at``, and their mean rating.
+
+    At equal times the question comes first: what arrives at that very moment isn't known
+    yet.  Keys with over ``most_rows`` rows are spread over tasks.  With ``distinct``, equal rows
+    count once.
+    """
+    once = (lambda df: df.dropDuplicates()) if distinct else (lambda df: df)
+    heavy = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_rows).select(key))
+    found = _in_tasks(once(anti_join(rows, F.broadcast(heavy), key).repartition(key)), key, name)
+    columns = [*rows.columns, f"{name}_count", F.try_divide("_sum", f"{name}_count").alias(f"{name}_avg")]
+    if heavy.isEmpty():
+        return found.select(*columns)
+    spread = _in_ranges(materialize(once(semi_join(rows, F.broadcast(heavy), key))), key, name)
+    return found.select(*columns).unionByName(spread.select(*columns))
 
 
-def rating_features_as_known(ratings: DataFrame) -> DataFrame:
+def rating_features_as_known(ratings: DataFrame, most_rows: int = ROWS_IN_ORDER) -> DataFrame:
     """Each usable rating with the number and mean of its movie's and its user's ratings known at that moment.
 
     A rating is known once it has arrived, so late arrivals don't leak into the
     features of earlier ratings.  With none known the count is 0 and the mean null.
+    Equal rows count once.  A user or movie with over ``most_rows`` ratings is spread over tasks.
     """
-    clean = clean_ratings(ratings)
-    of_movie = _with_known(clean, clean, "movie_id", "movie")
-    return _with_known(of_movie, clean, "user_id", "user").select(*RATING_COLUMNS, "movie_count", "movie_avg", "user_count", "user_avg")
+    of_user = materialize(_with_known(usable_ratings(ratings).select(*RATING_COLUMNS), "user_id", "user", most_rows, distinct=True))
+    return _with_known(of_user, "movie_id", "movie", most_rows).select(*RATING_COLUMNS, "movie_count", "movie_avg", "user_count", "user_avg")
 
 
 USER_TIMELINE_SQL = """

@@ -6,13 +6,15 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 from support import sf_dir
 
 from reelstats import jobs
+from reelstats.plans import user_history
 from reelstats.plans.user_history import rating_features_as_known, user_timeline
-from reelstats.sources.tables import RATINGS_SCHEMA, USERS_SCHEMA
+from reelstats.sources.tables import RATINGS_SCHEMA, USERS_SCHEMA, Tables
 
 NOON = dt.datetime(2015, 5, 1, 12)
 
@@ -65,3 +67,15 @@ def test_users_lie_together_in_the_written_timeline(spark, tmp_path):
             spark.conf.set(k, v)
     assert len(files) > 4
     assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+
+
+def test_busy_users_and_movies_are_spread_with_the_same_features(spark):
+    ratings = Tables(spark, sf_dir("sf0.001")).ratings
+    found = [Counter(tuple(r) for r in rating_features_as_known(ratings, most).collect()) for most in (10**6, 20)]
+    assert found[0] == found[1]
+
+
+def test_ratings_are_not_written_twice_to_look_back(spark, monkeypatch):
+    """Only users and movies with too many ratings for one task need stored ranges."""
+    monkeypatch.setattr(user_history, "OrderedGroups", None)
+    assert rating_features_as_known(Tables(spark, sf_dir("sf0.001")).ratings).count() > 0
