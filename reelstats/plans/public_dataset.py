@@ -7,32 +7,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_if_small, materialize, semi_join
+from reelstats.operators.joins import anti_join, materialize, semi_join, stage_and_measure
 from reelstats.operators.numbering import number_rows
 from reelstats.plans.catalogue import dedupe_movies
 from reelstats.plans.quality import latest_usable_ratings
 from reelstats.sources.sinks import write_csv
 
 MIN_RATINGS = 20
+# Lists of dropped users or movies that are applied to the stored ratings each time they are read.
+DROPS_BEFORE_WRITING = 8
 
 
 def well_connected(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest part of ``ratings`` in which every user and every movie has at least ``min_ratings`` rows.
 
     Dropping a user can leave a movie with too few ratings and the other way
-    round, so both are dropped in turn until nothing changes.
+    round, so both are dropped in turn until nothing changes.  Ratings are written anew
+    only where too many are dropped to tell every task about them, or after some rounds.
     """
-    left = materialize(ratings)
-    rows = left.count()
-    while True:
-        kept = left
+    left = materialize(ratings.dropna(subset=["user_id", "movie_id"]))
+    unchanged = waiting = 0
+    while unchanged < 2:
         for key in ("user_id", "movie_id"):
-            enough = left.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_ratings).select(key)
-            kept = semi_join(kept, broadcast_if_small(enough), key)
-        left, before = materialize(kept), rows
-        rows = left.count()
-        if rows == before:
-            return left
+            few = left.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < min_ratings).select(key)
+            dropped, small = stage_and_measure(few)
+            unchanged = unchanged + 1 if dropped.isEmpty() else 0
+            if unchanged:
+                continue
+            waiting += 1
+            left = anti_join(left, F.broadcast(dropped) if small else dropped, key)
+            if not small or waiting == DROPS_BEFORE_WRITING:
+                left, waiting = materialize(left), 0
+    return left
 
 
 @dataclass(frozen=True)

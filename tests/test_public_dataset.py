@@ -8,6 +8,8 @@ import pytest
 from support import sf_dir
 
 from reelstats import jobs
+from reelstats.operators.joins import materialize
+from reelstats.plans import public_dataset
 from reelstats.plans.public_dataset import well_connected
 from reelstats.plans.quality import latest_usable_ratings
 from reelstats.sources.tables import Tables, read_csv_table
@@ -56,3 +58,11 @@ def test_release(spark, tmp_path, folder, least):
     for r in read_csv_table(spark, f"{target}/movie_genres.csv", "movie_genres").collect():
         genres[tuple(r)] += 1
     assert genres == {tuple(r): 1 for r in tables.movie_genres.collect() if r.movie_id in movies}
+
+
+def test_ratings_are_stored_once_while_few_are_dropped(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(public_dataset, "materialize", lambda df: stored.append(df) or materialize(df))
+    rows = [(u, m) for u in (1, 2, 3) for m in (1, 2, 3)] + [(4, 4), (4, 1)]
+    assert well_connected(spark.createDataFrame(rows, "user_id long, movie_id long"), 3).count() == 9
+    assert len(stored) == 1
