@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import keyed_tables
+from reelstats.operators.joins import anti_join, broadcast_if_small, semi_join
 from reelstats.operators.ranking import top1_per_group
 from reelstats.sources import catalogue_csv
 from reelstats.sources.tables import MOVIE_COLUMNS
@@ -32,8 +33,11 @@ def _newest_per_movie(rows: DataFrame) -> DataFrame:
 
 
 def _merge_newest(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Both have one row per movie.  Movies without an update are copied as they are, without a shuffle if updates are few."""
     cols = [*MOVIE_COLUMNS, "line_no"]
-    return _newest_per_movie(current.select(*cols).unionByName(updates.select(*cols)))
+    current, updates = current.select(*cols), broadcast_if_small(updates.select(*cols))
+    updated = semi_join(current, updates, "movie_id").unionByName(updates)
+    return anti_join(current, updates, "movie_id").unionByName(_newest_per_movie(updated))
 
 
 def start_catalogue_deliveries(stream: DataFrame, catalogue: DataFrame, table_dir: str, quarantine_dir: str,
@@ -42,7 +46,7 @@ def start_catalogue_deliveries(stream: DataFrame, catalogue: DataFrame, table_di
 
     ``catalogue`` (exact repeats removed) is the table's starting content.
     """
-    start = catalogue.select(*MOVIE_COLUMNS).dropDuplicates().withColumn("line_no", F.lit(CATALOGUE_RANK).cast("long"))
+    start = _newest_per_movie(catalogue.select(*MOVIE_COLUMNS).withColumn("line_no", F.lit(CATALOGUE_RANK).cast("long")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = catalogue_csv.parse_lines(batch)

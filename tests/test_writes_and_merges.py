@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from reelstats import jobs
 from reelstats.operators import keyed_tables
-from reelstats.operators.joins import plan_text
+from reelstats.operators.joins import physical_joins, plan_text
 from reelstats.plans import quality
 from reelstats.sources.tables import RATING_COLUMNS, Tables
+from reelstats.streaming.catalogue_streams import _merge_newest
 
 ODD = sf_dir("odd")
 
@@ -76,3 +77,13 @@ def test_convert_refuses_to_overwrite(spark):
     with pytest.raises(Exception):
         jobs.convert_movie_csv(spark, ODD, target=target)
     assert jobs.convert_movie_csv(spark, ODD, target=target, overwrite=True).count() == first
+
+
+def test_movies_without_a_delivered_line_are_not_shuffled(spark):
+    rows = "title string, summary string, release_date date, runtime double, budget long, revenue long, popularity double, line_no long"
+    row = lambda movie, title, line: (movie, title, None, None, None, 0, 0, None, line)
+    current = spark.createDataFrame([row(1, "a", -1), row(2, "b", 7), row(3, "c", -1)], f"movie_id long, {rows}")
+    updates = spark.createDataFrame([row(2, "late", 5), row(3, "new", 8), row(4, "d", 9)], f"movie_id long, {rows}")
+    merged = _merge_newest(current, updates)
+    assert {(r.movie_id, r.title) for r in merged.collect()} == {(1, "a"), (2, "b"), (3, "new"), (4, "d")}
+    assert physical_joins(merged) == ["BroadcastHashJoin"] * 2
