@@ -58,7 +58,7 @@ _KEPT_KEYS = 750_000  # different keys that a task adds up before it passes them
 _CHUNK_RUNS = 100_000
 _ROWS = 100_000
 SIDES_AT_ONCE = 1 << 21  # counts that the driver receives at once
-SCORED_BYTES = 512 * 1024  # text scored at once, beside the table
+BYTES_AT_ONCE = 512 * 1024  # text that a process counts or scores at once
 
 
 def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -236,13 +236,17 @@ def counted_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
     """Rows ``(key, n)``: how often each 64-bit key occurs that ``keys_of`` finds in the texts of the first column."""
 
     def merged(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in kept]), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate([n for _, n in kept]), len(keys)).astype(np.int64)
+        keys, n = (np.concatenate(column) for column in zip(*kept))
+        kept.clear()  # millions of keys would stay in memory twice
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return keys[begins], np.add.reduceat(n, begins) if len(begins) else n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in batches:
-            for part in text_parts(batch.column(0)):
+            for part in text_parts(batch.column(0), BYTES_AT_ONCE):
                 kept.append(np.unique(keys_of(part), return_counts=True))
                 if sum(len(k) for k, _ in kept[1:]) > max(_KEPT_KEYS, len(kept[0][0])):
                     kept = [merged(kept)]
@@ -255,7 +259,8 @@ def counted_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
         for at in range(0, len(keys), _ROWS):
             yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + _ROWS].view(np.int64)), pa.array(n[at : at + _ROWS])], ["key", "n"])
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    # Tasks have added up their keys already, so Spark needn't hold them once more before the shuffle.
+    return texts.mapInArrow(count, "key bigint, n bigint").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _run_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -341,7 +346,7 @@ def with_text_bits(docs: DataFrame, model: BitModel) -> DataFrame:
         cost = model.mixer.cost
         for texts in batches:
             bits = [np.zeros(0)]
-            for part in text_parts(texts, SCORED_BYTES):
+            for part in text_parts(texts, BYTES_AT_ONCE):
                 runs, begins = byte_runs(part)
                 bits.append(np.add.reduceat(cost(runs), begins[:-1]))
             yield pa.array(np.concatenate(bits))

@@ -153,7 +153,9 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents").select("doc_id", "text").withColumn("held_out", held_out(7, 2))
     training = docs.where("not held_out").select("text")
     counts = word_chances.count_words(training)
-    scored = word_chances.with_word_chances(context_mixing.with_text_bits(docs, context_mixing.fit_bits(training)), counts)
+    # Stored between the two models, so that no machine holds the tables of both at once.
+    by_bits = materialize(context_mixing.with_text_bits(docs, context_mixing.fit_bits(training)))
+    scored = word_chances.with_word_chances(by_bits, counts)
     return scored.select(
         "doc_id", "held_out", "word_chances.n_tokens", "word_chances.n_known", F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
         F.col("word_chances.log10").alias("base_score"), (F.col("text_bits") * -math.log10(2)).alias("score"),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.context_mixing import SCORED_BYTES, Remembered, counted_keys
+from reelstats.llm.context_mixing import BYTES_AT_ONCE, Remembered, counted_keys
 from reelstats.llm.words import LOWERED, find_words, text_parts
 from reelstats.operators.joins import materialize
 
@@ -85,7 +85,7 @@ def _by_lookup(docs: DataFrame, counts: WordCounts) -> DataFrame:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             results = []
-            for part in text_parts(texts, SCORED_BYTES):
+            for part in text_parts(texts, BYTES_AT_ONCE):
                 words = find_words(part, LOWERED)
                 times = shared.value.times(words.hashes)
                 known = np.concatenate([[0], np.cumsum(times > 0)])
